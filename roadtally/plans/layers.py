@@ -13,6 +13,8 @@ the written tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +27,21 @@ from roadtally.sources.delimited import parse_all_kinds
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import SPECS, TABLE_ORDER
 
-# Gold tables, each written from one report.
-GOLD_TABLES = (
-    "gravite_meteo",
-    "accidents_mortels",
-    "classement_departements",
-    "accidents_by_department_road",
-    "casualties_by_department_month",
-)
+def run_together(actions: dict[str, Callable[[], None]]) -> None:
+    """Submit independent Spark jobs at the same time and wait for all of them.
+
+    Each action is one Spark job (a table write).  Running them side by side
+    lets the scheduler fill idle executors while a large table is still being
+    written; the first failure is raised once every job has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(action) for action in actions.values()]
+    for future in futures:
+        future.result()
 
 
 def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The Gold report DataFrames computed from Silver tables."""
+    """The Gold report DataFrames computed from Silver tables, by Gold table name."""
     a, l, v, p = (silver[n] for n in TABLE_ORDER)
     return {
         "gravite_meteo": reports.severity_by_weather(a, p),
@@ -54,8 +59,10 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 
 def write_silver(raw: dict[str, DataFrame], silver_dir: str) -> None:
     """Clean each raw table and write it as a Silver table, replacing the old one."""
-    for name in TABLE_ORDER:
-        write_table(CLEANERS[name](raw[name]), f"{silver_dir}/{name}", SPECS[name].partition_column)
+    run_together({
+        name: (lambda n=name: write_table(CLEANERS[n](raw[n]), f"{silver_dir}/{n}", SPECS[n].partition_column))
+        for name in TABLE_ORDER
+    })
 
 
 def build_silver(raw: dict[str, DataFrame], silver_dir: str) -> DataFrame:
@@ -68,12 +75,13 @@ def build_silver(raw: dict[str, DataFrame], silver_dir: str) -> DataFrame:
 def build_gold(silver: dict[str, DataFrame], gold_dir: str) -> DataFrame:
     """Write the five Gold tables from Silver; returns ``output_name, rows`` read back."""
     spark = next(iter(silver.values())).sparkSession
-    parts = []
-    for name, df in gold_reports(silver).items():
-        path = f"{gold_dir}/{name}"
-        write_table(df, path)
-        written = spark.read.parquet(path)
-        parts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output_name"), "rows"))
+    tables = gold_reports(silver)
+    run_together({name: (lambda n=name, df=df: write_table(df, f"{gold_dir}/{n}")) for name, df in tables.items()})
+    parts = [
+        spark.read.parquet(f"{gold_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("output_name"), "rows")
+        for name in tables
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
