@@ -1,20 +1,21 @@
 """Incremental ingestion of delivered lines into Bronze and Silver.
 
 Delivered lines (``line_id, file_name, line_no, line``) land as Parquet files
-in a landing folder.  For each file kind, two Structured Streaming queries
-read the landing folder:
+in a landing folder.  Two chained Structured Streaming stages per file kind:
 
-* Bronze appends every parsed data line (typed under the declared schema);
-* Silver appends valid rows after a streaming ``dropDuplicates`` on the
-  table's key, so each key is written at most once and later versions of a
-  written key are dropped.  Accidents are split by month, persons by injury
-  code.
+* Bronze reads the landing folder and appends every parsed data line of its
+  kind, typed under the declared schema.  Lines are parsed once.
+* Silver reads Bronze's committed output as a stream and appends valid rows
+  after a streaming ``dropDuplicates`` on the table's key, so each key is
+  written at most once and later versions of a written key are dropped.
+  Accidents are split by month, persons by injury code.
 
 Both sinks are Spark's file sink, whose commit log makes each micro-batch
-land exactly once; the key state and source offsets live in the checkpoint
+land exactly once, and a file-sink folder read as a stream yields only
+committed files.  The key state and source offsets live in the checkpoint
 folder, so a stopped run restarts where it stopped and ends as an
-uninterrupted one.  The key state grows with the number of distinct keys;
-at scale use the RocksDB state store provider.
+uninterrupted one.  The key state grows with the number of distinct keys; at
+scale use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -39,30 +40,47 @@ def read_landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def start_silver_ingest(
-    lines: DataFrame,
-    bronze_dir: str,
-    silver_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
+def _start(df: DataFrame, path: str, checkpoint: str, available_now: bool, partition_by: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path)
+
+
+def start_bronze_ingest(
+    lines: DataFrame, bronze_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Append the parsed lines of each file kind to its Bronze table."""
+    return [
+        _start(parse_delimited_lines(lines, SPECS[name]), f"{bronze_dir}/{name}", f"{checkpoint_dir}/bronze_{name}", available_now)
+        for name in TABLE_ORDER
+    ]
+
+
+def start_silver_from_bronze(
+    spark: SparkSession, bronze_dir: str, silver_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Start the Bronze and Silver queries of every file kind; returns the running queries."""
+    """Append the first valid version of each key from Bronze to its Silver table."""
     queries = []
     for name in TABLE_ORDER:
         spec = SPECS[name]
-        raw = parse_delimited_lines(lines, spec)
-        bronze = raw.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/bronze_{name}")
-        silver_rows = with_derived(raw.where(is_valid(spec)).dropDuplicates(list(spec.key)), spec)
-        silver = silver_rows.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_dir}/silver_{name}")
-        if spec.partition_column:
-            silver = silver.partitionBy(spec.partition_column)
-        for writer, path, qname in ((bronze, f"{bronze_dir}/{name}", "bronze"), (silver, f"{silver_dir}/{name}", "silver")):
-            writer = writer.outputMode("append")
-            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-            queries.append(writer.start(path))
+        bronze = spark.readStream.schema(spec.schema).parquet(f"{bronze_dir}/{name}")
+        rows = with_derived(bronze.where(is_valid(spec)).dropDuplicates(list(spec.key)), spec)
+        queries.append(_start(rows, f"{silver_dir}/{name}", f"{checkpoint_dir}/silver_{name}", available_now, spec.partition_column))
     return queries
 
 
+def _await_all(queries: list[StreamingQuery]) -> None:
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+
+
 def ingest_report(spark: SparkSession, bronze_dir: str, silver_dir: str) -> DataFrame:
     """``table_name, raw_rows, clean_rows`` over the committed Bronze and Silver tables."""
     parts = []
@@ -86,14 +104,8 @@ def run_silver_ingest(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Ingest everything currently in the landing folder, then report the tables."""
+    """Ingest everything currently in the landing folder through Bronze to Silver, then report."""
     lines = read_landing_lines(spark, landing_dir, max_files_per_trigger)
-    queries = start_silver_ingest(lines, bronze_dir, silver_dir, checkpoint_dir, available_now=True)
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
-        for q in queries:
-            if q.isActive:
-                q.stop()
+    _await_all(start_bronze_ingest(lines, bronze_dir, checkpoint_dir))
+    _await_all(start_silver_from_bronze(spark, bronze_dir, silver_dir, checkpoint_dir))
     return ingest_report(spark, bronze_dir, silver_dir)

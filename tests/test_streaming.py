@@ -11,7 +11,13 @@ from roadtally.plans import reports
 from roadtally.session import read_lines, read_raw
 from roadtally.sources.delimited import parse_all_kinds
 from roadtally.streaming.casualties import current_casualties, read_person_stream, start_casualty_changes
-from roadtally.streaming.ingest import ingest_report, read_landing_lines, run_silver_ingest, start_silver_ingest
+from roadtally.streaming.ingest import (
+    ingest_report,
+    read_landing_lines,
+    run_silver_ingest,
+    start_bronze_ingest,
+    start_silver_from_bronze,
+)
 from roadtally.tables import PERSONS, SPECS, TABLE_ORDER
 
 from .fixture import raw_tables
@@ -34,7 +40,8 @@ def test_ingest_restarts_and_writes_each_key_once(spark, sf0001, scratch):
     ordered.where(F.col("line_id") < 120).write.parquet(f"{landing}/part1")
     paths = dict(bronze=f"{scratch}/bronze", silver=f"{scratch}/silver", ckpt=f"{scratch}/ckpt")
     stream = read_landing_lines(spark, f"{landing}/*", max_files_per_trigger=1)
-    _drain(start_silver_ingest(stream, paths["bronze"], paths["silver"], paths["ckpt"]))
+    _drain(start_bronze_ingest(stream, paths["bronze"], paths["ckpt"]))
+    _drain(start_silver_from_bronze(spark, paths["bronze"], paths["silver"], paths["ckpt"]))
     ordered.where(F.col("line_id") >= 120).write.parquet(f"{landing}/part2")
     report = run_silver_ingest(spark, f"{landing}/*", paths["bronze"], paths["silver"], paths["ckpt"], max_files_per_trigger=1)
     got = {r["table_name"]: (r["raw_rows"], r["clean_rows"]) for r in report.collect()}
