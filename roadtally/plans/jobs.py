@@ -150,6 +150,15 @@ def death_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.death_totals_reconciliation(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
+def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.severity_by_road_user(*_ap(spark, data_dir))
+
+
+def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _clean_all(spark, data_dir)
+    return reports.casualties_by_vehicle_category(c["accidents"], c["vehicles"], c["persons"])
+
+
 # ---- raw-table views and profiles ----------------------------------------
 
 

@@ -72,13 +72,13 @@ _COUNTS_SCHEMA = T.StructType([
 def reused_join_counts(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """Materialise the accidents-persons join once and take three counts from it.
 
-    The stored copy (only the columns the counts need, memory then disk) is
+    The stored copy (only the two columns the counts read, memory then disk) is
     released afterwards, also when a count fails.  The three numbers come back
     as a one-row DataFrame.
     """
     spark = accidents.sparkSession
-    joined = skew_join(persons.select(KEY, "grav"), accidents.select(KEY, "atm"), KEY)
-    joined = joined.persist(StorageLevel.MEMORY_AND_DISK)
+    pairs_df = skew_join(persons.select(KEY, "grav"), accidents.select(KEY, "atm"), KEY)
+    joined = pairs_df.select("grav", "atm").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pairs = joined.count()
         killed = joined.where(F.col("grav") == KILLED).count()

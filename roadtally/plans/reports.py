@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtally.functions.arith import guarded_rate, rounded_ratio
+from roadtally.functions.arith import guarded_rate, killed_flag, rounded_ratio
 from roadtally.operators.aggregates import (
     KEY,
     accident_casualties,
@@ -305,6 +305,65 @@ SELECT a.heure, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav =
 FROM {_PAIRS} GROUP BY a.heure ORDER BY a.heure NULLS FIRST"""
 
 
+# ------------------------------------------------------ persons, vehicles ----
+
+
+def severity_by_road_user(accidents: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons involved, mean injury code and deaths per road-user category (``catu``).
+
+    Over the accident-person pairs, like the weather report.  Persons are
+    summarised per (accident, category) first, so a heavy accident contributes
+    a handful of rows to the join.
+    """
+    per_group = persons.groupBy(KEY, "catu").agg(
+        F.count(F.lit(1)).alias("n_persons"),
+        F.sum(F.col("grav").cast("long")).alias("sum_grav"),
+        F.sum(killed_flag("grav")).cast("long").alias("n_killed"),
+    )
+    listed = per_group.join(accidents.select(KEY), KEY, "left_semi")
+    m = listed.groupBy("catu").agg(
+        F.sum("n_persons").alias("nb_victimes"), F.sum("sum_grav").alias("sum_grav"), F.sum("n_killed").alias("nb_tues")
+    )
+    return m.select(
+        "catu", "nb_victimes", rounded_ratio("sum_grav", "nb_victimes").alias("gravite_moyenne"), "nb_tues"
+    ).orderBy(F.asc_nulls_first("catu"))
+
+
+SEVERITY_BY_ROAD_USER_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT p.catu, COUNT(*)::BIGINT AS nb_victimes,
+       {_sql_rounded('SUM(p.grav)', 'COUNT(*)')} AS gravite_moyenne,
+       COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
+FROM {_PAIRS} GROUP BY p.catu ORDER BY p.catu NULLS FIRST"""
+
+
+def casualties_by_vehicle_category(accidents: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons and deaths per category of the person's own vehicle (``catv``).
+
+    A person's vehicle is the cleaned vehicle with the same accident id and
+    vehicle id (a missing vehicle id matches nothing); persons without one are
+    counted under a NULL category.  Only persons of cleaned accidents count.
+    Persons are summarised per (accident, vehicle id) before the one-to-one
+    join with vehicles, so a bus with many passengers is one row.
+    """
+    per_vehicle = persons.groupBy(KEY, "id_vehicule").agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
+    )
+    listed = per_vehicle.join(accidents.select(KEY), KEY, "left_semi")
+    with_category = listed.join(vehicles.select(KEY, "id_vehicule", "catv"), [KEY, "id_vehicule"], "left")
+    return (
+        with_category.groupBy("catv")
+        .agg(F.sum("n_persons").cast("long").alias("nb_victimes"), F.sum("n_killed").cast("long").alias("nb_tues"))
+        .orderBy(F.desc("nb_tues"), F.asc_nulls_first("catv"))
+    )
+
+
+CASUALTIES_BY_VEHICLE_CATEGORY_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT v.catv, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
+FROM {_PAIRS}
+LEFT JOIN clean_vehicles v ON p."Num_Acc" = v."Num_Acc" AND p.id_vehicule = v.id_vehicule
+GROUP BY v.catv ORDER BY nb_tues DESC, v.catv NULLS FIRST"""
+
+
 # ----------------------------------------------------------------- counts ----
 
 

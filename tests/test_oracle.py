@@ -64,6 +64,8 @@ CASES = {
     "persons_by_injury_folder": (jobs.persons_by_injury_folder, cleaning.CLEAN_PERSONS_SQL),
     "accidents_by_month_folder": (jobs.accidents_by_month_folder, cleaning.CLEAN_ACCIDENTS_SQL),
     "build_silver": (jobs.build_silver, audits.ROW_COUNT_AUDIT_SQL),
+    "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
+    "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
 
