@@ -36,26 +36,32 @@ def _ap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accidents: valid month and day, one row per accident id, with the derived hour."""
     return _clean(spark, data_dir, "accidents")
 
 
 def clean_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned places: one road segment per accident id (the first in column order)."""
     return _clean(spark, data_dir, "places")
 
 
 def clean_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned vehicles: one row per (accident id, vehicle id), missing vehicle ids as one value."""
     return _clean(spark, data_dir, "vehicles")
 
 
 def clean_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned persons: injury code 1-4, one row per (accident id, person id)."""
     return _clean(spark, data_dir, "persons")
 
 
 def places_one_per_accident_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw places deduplicated on the accident id alone, no validation (NULL id is one value)."""
     return profiles.places_one_per_accident_id(read_raw(spark, data_dir, "places"))
 
 
 def vehicles_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw vehicles deduplicated on (accident id, vehicle id), no validation."""
     return profiles.vehicles_one_per_key(read_raw(spark, data_dir, "vehicles"))
 
 
@@ -63,76 +69,94 @@ def vehicles_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved, mean injury code and deaths per weather code."""
     return reports.severity_by_weather(*_ap(spark, data_dir))
 
 
 def mean_severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded mean injury code per weather code."""
     return reports.mean_severity_by_weather(*_ap(spark, data_dir))
 
 
 def mean_severity_by_lighting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean injury code per lighting code, rounded half up."""
     return reports.mean_severity_by_lighting(*_ap(spark, data_dir))
 
 
 def fatalities_by_road_light(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per road category and lighting, counted once per vehicle of the accident."""
     c = _clean_all(spark, data_dir)
     return reports.fatalities_by_road_light(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
 def fatalities_by_road_light_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per road category and lighting, each death counted once."""
     c = _clean_all(spark, data_dir)
     return reports.fatalities_by_road_light(c["accidents"], c["places"], c["vehicles"], c["persons"], per_person=True)
 
 
 def department_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments ranked by accidents with persons, with deaths and deaths per 100 accidents."""
     return reports.department_ranking(*_ap(spark, data_dir))
 
 
 def department_ranking_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 15 rows of the department ranking."""
     return reports.department_ranking_top(*_ap(spark, data_dir), k=15)
 
 
 def department_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department ranking on an approximate distinct accident count, for very large inputs."""
     return reports.department_ranking_approx(*_ap(spark, data_dir))
 
 
 def deaths_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per department (0 where a department has persons but no death)."""
     return reports.deaths_by_department(*_ap(spark, data_dir))
 
 
 def accidents_with_persons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accidents with at least one person, per department."""
     return reports.accidents_with_persons_by_department(*_ap(spark, data_dir))
 
 
 def department_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons, distinct accidents, deaths and mean injury code per department, in one aggregation."""
     return reports.department_profile(*_ap(spark, data_dir))
 
 
 def department_accident_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accidents per department, ranked over all departments."""
     return reports.department_accident_rank(_clean(spark, data_dir, "accidents"))
 
 
 def accidents_by_department_road(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per department and road category (accidents joined to their place)."""
     return reports.accidents_by_department_road(_clean(spark, data_dir, "accidents"), _clean(spark, data_dir, "places"))
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: accident-person pairs, deaths, and persons in normal weather."""
     return reports.segment_counts(*_ap(spark, data_dir))
 
 
 def casualties_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and deaths per department and month."""
     return reports.casualties_by_department_month(*_ap(spark, data_dir))
 
 
 def death_rate_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per 100 persons involved per department and month."""
     return reports.death_rate_by_department_month(*_ap(spark, data_dir))
 
 
 def casualties_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and deaths per derived hour of the accident."""
     return reports.casualties_by_hour(*_ap(spark, data_dir))
 
 
 def vehicle_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned vehicles per vehicle category, most frequent first."""
     return reports.vehicle_categories(_clean(spark, data_dir, "vehicles"))
 
 
@@ -142,19 +166,23 @@ def accidents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def busiest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten accidents with most cleaned persons, with their vehicle counts (a skew check)."""
     return reports.busiest_accidents(_clean(spark, data_dir, "vehicles"), _clean(spark, data_dir, "persons"))
 
 
 def death_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row comparing total deaths as each report counts them."""
     c = _clean_all(spark, data_dir)
     return reports.death_totals_reconciliation(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
 def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved, mean injury code and deaths per road-user category."""
     return reports.severity_by_road_user(*_ap(spark, data_dir))
 
 
 def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and deaths per category of the person's own vehicle."""
     c = _clean_all(spark, data_dir)
     return reports.casualties_by_vehicle_category(c["accidents"], c["vehicles"], c["persons"])
 
@@ -163,46 +191,57 @@ def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def time_text_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw time text split at ':'."""
     return profiles.time_text_pieces(read_raw(spark, data_dir, "accidents"))
 
 
 def hour_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw time text with the text before its first ':'."""
     return profiles.hour_texts(read_raw(spark, data_dir, "accidents"))
 
 
 def hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw time text with the hour it gives."""
     return profiles.hours(read_raw(spark, data_dir, "accidents"))
 
 
 def milestone_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw milestone text with the whole number it denotes, else NULL."""
     return profiles.milestone_numbers(read_raw(spark, data_dir, "places"))
 
 
 def accidents_with_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw accident row with the derived hour appended."""
     return profiles.accidents_with_hour(read_raw(spark, data_dir, "accidents"))
 
 
 def vehicles_with_accident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw vehicle rows whose accident id is present."""
     return profiles.vehicles_with_accident(read_raw(spark, data_dir, "vehicles"))
 
 
 def accidents_in_calendar_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw accident rows with month 1-12 and day 1-31."""
     return profiles.accidents_in_calendar_range(read_raw(spark, data_dir, "accidents"))
 
 
 def persons_killed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned persons who were killed (injury code 2)."""
     return profiles.persons_killed(_clean(spark, data_dir, "persons"))
 
 
 def killed_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw person row flagged 1 if killed, else 0."""
     return profiles.killed_flags(read_raw(spark, data_dir, "persons"))
 
 
 def injury_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw person rows per injury code, invalid and missing codes included."""
     return profiles.injury_code_counts(read_raw(spark, data_dir, "persons"))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each delivered table, as given."""
     tables = dict(read_raw_tables(spark, data_dir))
     tables["csv_lines"] = read_lines(spark, data_dir)
     return profiles.table_row_counts(tables)
@@ -212,28 +251,34 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per table before and after cleaning."""
     raw = read_raw_tables(spark, data_dir)
     return audits.row_count_audit(raw, {n: cleaning.CLEANERS[n](raw[n]) for n in TABLE_ORDER})
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows removed by cleaning, per table and reason."""
     raw = read_raw_tables(spark, data_dir)
     return audits.cleaning_rejects(raw, {n: cleaning.CLEANERS[n](raw[n]) for n in TABLE_ORDER})
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys whose valid raw rows disagree, where the survivor choice matters."""
     return audits.duplicate_conflicts(read_raw_tables(spark, data_dir))
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned places, vehicles and persons whose accident is not a cleaned accident."""
     return audits.orphan_rows(_clean_all(spark, data_dir))
 
 
 def silver_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per month of cleaned accidents and per injury code of cleaned persons."""
     return audits.silver_partition_profile(_clean_all(spark, data_dir))
 
 
 def raw_key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct accident ids per raw table."""
     return audits.raw_key_cardinality_approx(read_raw_tables(spark, data_dir))
 
 
@@ -241,6 +286,7 @@ def raw_key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accidents_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accidents joined to their cleaned persons, heavy accident ids salted."""
     return joined.accidents_persons(*_ap(spark, data_dir))
 
 
@@ -255,11 +301,13 @@ def accidents_places_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_person_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle-person combination of each accident that has a place."""
     c = _clean_all(spark, data_dir)
     return joined.vehicle_person_combinations(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
 def reused_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three counts from one materialised accidents-persons join, released afterwards."""
     return joined.reused_join_counts(*_ap(spark, data_dir))
 
 
@@ -277,10 +325,12 @@ def person_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each of the four typed tables parsed from the delivered lines."""
     return delimited.typed_row_counts(delimited.parse_all_kinds(read_lines(spark, data_dir)))
 
 
 def field_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file kind and numeric column, non-empty fields and those the parse turned into NULL."""
     return delimited.field_loss_audit(read_lines(spark, data_dir))
 
 
@@ -311,24 +361,29 @@ def accidents_by_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw tables and write Silver; rows before and after cleaning."""
     return layers.build_silver(read_raw_tables(spark, data_dir), new_work_dir(spark, "silver"))
 
 
 def build_silver_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivered lines, clean them and write Silver; rows before and after cleaning."""
     return layers.build_silver_from_lines(read_lines(spark, data_dir), new_work_dir(spark, "silver"))
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write Silver, then the five Gold report tables from it; rows per Gold table."""
     silver_dir = new_work_dir(spark, "silver")
     layers.write_silver(read_raw_tables(spark, data_dir), silver_dir)
     return layers.build_gold(layers.read_silver(spark, silver_dir), new_work_dir(spark, "gold"))
 
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables to Silver to Gold in one run; rows per written dataset."""
     root = new_work_dir(spark, "layers")
     return layers.run_all_layers(read_raw_tables(spark, data_dir), f"{root}/silver", f"{root}/gold")
 
 
 def lines_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered lines to Silver to Gold in one run; rows per written dataset."""
     root = new_work_dir(spark, "layers")
     return layers.lines_to_gold(read_lines(spark, data_dir), f"{root}/silver", f"{root}/gold")
