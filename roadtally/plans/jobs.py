@@ -17,7 +17,7 @@ from roadtally.plans import audits, joined, layers, profiles, reports
 from roadtally.session import new_work_dir, read_lines, read_raw, read_raw_tables
 from roadtally.sources import delimited
 from roadtally.sources.parquet import read_table, write_table
-from roadtally.tables import ACCIDENTS, PERSONS, PLACES, SPECS, TABLE_ORDER
+from roadtally.tables import ACCIDENTS, PERSONS, PLACES, TABLE_ORDER
 
 
 def _clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
