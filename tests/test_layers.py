@@ -8,9 +8,12 @@ from collections import Counter
 from roadtally.operators.cleaning import CLEANERS
 from roadtally.plans import layers
 from roadtally.session import read_raw_tables
+from roadtally.sources.delimited import parse_all_kinds
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import ACCIDENTS, SPECS, TABLE_ORDER
 
+from .test_delimited import _lines_df
+
 
 def _rows(df):
     return Counter(tuple(r) for r in df.collect())
@@ -72,3 +75,19 @@ def test_silver_schema_is_declared(spark, sf0001, scratch):
     layers.write_silver(raw, f"{scratch}/silver")
     for name, df in layers.read_silver(spark, f"{scratch}/silver").items():
         assert df.schema == SPECS[name].clean_schema
+
+
+def test_silver_from_delivered_lines_round_trips(spark, scratch):
+    lines = _lines_df(spark)
+    report = {r["table_name"]: (r["raw_rows"], r["clean_rows"])
+              for r in layers.build_silver_from_lines(lines, f"{scratch}/silver").collect()}
+    parsed = parse_all_kinds(lines)
+    silver = layers.read_silver(spark, f"{scratch}/silver")
+    for name in TABLE_ORDER:
+        clean = CLEANERS[name](parsed[name])
+        assert report[name] == (parsed[name].count(), clean.count())
+        assert _rows(silver[name]) == _rows(clean)
+    summary = {(r["layer"], r["dataset"]): r["rows"]
+               for r in layers.lines_to_gold(lines, f"{scratch}/silver2", f"{scratch}/gold").collect()}
+    assert summary[("silver", "accidents")] == report["accidents"][1]
+    assert len(summary) == 9
