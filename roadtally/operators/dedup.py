@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,15 +32,25 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_columns: Sequence[str]
     order_columns = list(order_columns)
     if not order_columns:
         return df.select(*keys).distinct()
-    slots = {c: i for i, c in enumerate(order_columns)}
-    packed = F.struct(
-        *[
-            e
-            for c, i in slots.items()
-            for e in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))
-        ]
-    )
-    first = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
+    first = df.groupBy(*keys).agg(first_in_order(order_columns).alias("_first"))
     return first.select(
-        *[F.col(c) if c in keys else F.col("_first").getField(f"v{slots[c]}").alias(c) for c in df.columns]
+        *[F.col(c) if c in keys else survivor_field("_first", order_columns, c).alias(c) for c in df.columns]
+    )
+
+
+def first_in_order(order_columns: Sequence[str]) -> Column:
+    """Aggregate: the row that sorts first by ``order_columns`` (ascending, NULLs last), packed.
+
+    Read its fields back with ``survivor_field``.  Usable in batch and in
+    streaming aggregations.
+    """
+    return F.min(
+        F.struct(
+            *[e for i, c in enumerate(order_columns) for e in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))]
+        )
     )
+
+
+def survivor_field(packed: str, order_columns: Sequence[str], column: str) -> Column:
+    """Field ``column`` of a row packed by ``first_in_order``."""
+    return F.col(packed).getField(f"v{list(order_columns).index(column)}")

@@ -1,92 +1,47 @@
 """Persons involved and killed per department and month, kept current from a stream.
 
-Person records arrive in any order and batch size, and a later version of a
+Person records arrive in any order and batch size, and a later version of an
 (accident, person) key can replace the one counted so far: the survivor is
 the version that sorts first by the other columns, NULLs last, exactly as in
-batch cleaning.  The stream therefore keeps, per key, the current survivor in
-Spark's state store (``applyInPandasWithState``) and emits only *changes*:
-
-* a key seen for the first time adds one person (and one death if killed);
-* a key whose survivor changes from killed to not killed, or back, moves one
-  death.
-
-The changes are appended to a Parquet delta table by the file sink, exactly
-once per micro-batch together with the state, so a restart resumes cleanly.
-The current report is a batch view: deltas summed per accident (a partial
-aggregate, so a heavy accident is one row), joined one-to-one to the cleaned
-accidents, and summed per department and month.  It equals the batch report
-over all rows received so far.
+batch cleaning.  Everything runs on built-in operators:
+
+* a streaming aggregation keeps, per key, the survivor so far
+  (``first_in_order``, the same aggregate as batch deduplication) in Spark's
+  state store; in update mode each micro-batch emits only the keys whose
+  survivor changed, with whether the new survivor was killed;
+* ``foreachBatch`` appends those updates to a Parquet change log, one folder
+  per micro-batch id.  A replayed micro-batch rewrites its own folder with the
+  same rows, so the log holds each batch exactly once;
+* the current report is a batch view: for each key its latest update
+  (``max_by`` over the batch id), summed per accident (a partial aggregate, so
+  a heavy accident is one row), joined one-to-one to the cleaned accidents and
+  summed per department and month.  It equals the batch report over all rows
+  received so far.
+
+State and log grow with the number of distinct keys; the log can be compacted
+by rewriting it as one batch holding each key's latest update.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from roadtally.functions.arith import killed_flag
 from roadtally.operators.aggregates import KEY
 from roadtally.operators.cleaning import is_valid
-from roadtally.tables import KILLED, PERSONS
+from roadtally.operators.dedup import first_in_order, survivor_field
+from roadtally.tables import PERSONS
 
-DELTA_SCHEMA = T.StructType([
+CHANGE_LOG_SCHEMA = T.StructType([
     T.StructField(KEY, T.StringType(), True),
-    T.StructField("d_victimes", T.LongType(), False),
-    T.StructField("d_tues", T.LongType(), False),
+    T.StructField("id_usager", T.StringType(), True),
+    T.StructField("killed", T.IntegerType(), True),
+    T.StructField("batch_id", T.LongType(), True),
 ])
-
 _ORDER = PERSONS.order_columns
-_STATE_SCHEMA = T.StructType([T.StructField(c, PERSONS.schema[c].dataType, True) for c in _ORDER])
-_GRAV = _ORDER.index("grav")
-
-
-def _value(v):
-    """A pandas cell as a plain Python value; missing values become None."""
-    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if isinstance(v, float) and v.is_integer():
-        return int(v)
-    if hasattr(v, "item"):
-        return v.item()
-    return v
-
-
-def _sort_key(row: tuple) -> tuple:
-    # Ascending by each column in table order, NULLs last; text by code point.
-    return tuple((v is None, v if v is not None else 0) for v in row)
-
-
-def _track_survivor(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the survivor of one (accident, person) key; emit the change in counts."""
-    best = tuple(state.get) if state.exists else None
-    old = best
-    for pdf in batches:
-        for row in pdf[_ORDER].itertuples(index=False, name=None):
-            cand = tuple(_value(v) for v in row)
-            if best is None or _sort_key(cand) < _sort_key(best):
-                best = cand
-    if best is None or best == old:
-        return
-    state.update(best)
-    killed_now = int(best[_GRAV] == KILLED)
-    killed_before = int(old[_GRAV] == KILLED) if old is not None else 0
-    d_victimes = 0 if old is not None else 1
-    d_tues = killed_now - killed_before
-    if d_victimes or d_tues:
-        yield pd.DataFrame({KEY: [key[0]], "d_victimes": [d_victimes], "d_tues": [d_tues]})
-
-
-def person_changes(persons: DataFrame) -> DataFrame:
-    """Streaming DataFrame of count changes from a stream of raw person rows."""
-    valid = persons.where(is_valid(PERSONS)).select(*PERSONS.key, *_ORDER)
-    return valid.groupBy(*PERSONS.key).applyInPandasWithState(
-        _track_survivor, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
 
 
 def read_person_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -97,24 +52,44 @@ def read_person_stream(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
+def survivor_updates(persons: DataFrame) -> DataFrame:
+    """Streaming aggregation: per (accident, person) key, whether its survivor so far was killed."""
+    valid = persons.where(is_valid(PERSONS))
+    best = valid.groupBy(*PERSONS.key).agg(first_in_order(_ORDER).alias("_first"))
+    return best.select(KEY, "id_usager", killed_flag(survivor_field("_first", _ORDER, "grav")).alias("killed"))
+
+
 def start_casualty_changes(
-    persons: DataFrame, delta_dir: str, checkpoint_dir: str, available_now: bool = True
+    persons: DataFrame, log_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start appending person count changes to the delta table."""
+    """Start appending survivor updates of a person stream to the change log."""
+    spark = persons.sparkSession
+    # An empty first folder, so the log reads as a table before any batch lands.
+    empty = spark.createDataFrame([], CHANGE_LOG_SCHEMA).drop("batch_id")
+    empty.write.mode("ignore").parquet(f"{log_dir}/batch_id=-1")
+
+    def append_batch(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+
     writer = (
-        person_changes(persons).writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
+        survivor_updates(persons).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir).foreachBatch(append_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(delta_dir)
+    return writer.start()
+
 
+def current_survivors(spark: SparkSession, log_dir: str) -> DataFrame:
+    """``Num_Acc, id_usager, killed`` of each key's latest update in the change log."""
+    log = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(log_dir)
+    return log.groupBy(KEY, "id_usager").agg(F.max_by("killed", "batch_id").alias("killed"))
 
-def current_casualties(spark: SparkSession, delta_dir: str, accidents: DataFrame) -> DataFrame:
-    """Current ``dep, mois, nb_victimes, nb_tues`` from the committed changes and cleaned accidents."""
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(delta_dir)
-    per_accident = deltas.groupBy(KEY).agg(
-        F.sum("d_victimes").alias("n_persons"), F.sum("d_tues").alias("n_killed")
-    ).where(F.col("n_persons") > 0)
+
+def current_casualties(spark: SparkSession, log_dir: str, accidents: DataFrame) -> DataFrame:
+    """Current ``dep, mois, nb_victimes, nb_tues`` from the change log and cleaned accidents."""
+    per_accident = current_survivors(spark, log_dir).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum("killed").alias("n_killed")
+    )
     joined = accidents.select(KEY, "dep", "mois").join(per_accident, KEY)
     return (
         joined.groupBy("dep", "mois")
@@ -127,15 +102,15 @@ def run_casualties_stream(
     spark: SparkSession,
     landing_dir: str,
     accidents: DataFrame,
-    delta_dir: str,
+    log_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every person file in the landing folder, then return the current report."""
-    query = start_casualty_changes(read_person_stream(spark, landing_dir, max_files_per_trigger), delta_dir, checkpoint_dir)
+    query = start_casualty_changes(read_person_stream(spark, landing_dir, max_files_per_trigger), log_dir, checkpoint_dir)
     try:
         query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    return current_casualties(spark, delta_dir, accidents)
+    return current_casualties(spark, log_dir, accidents)

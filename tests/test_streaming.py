@@ -75,15 +75,15 @@ def test_later_version_of_a_key_changes_earlier_counts(spark, scratch):
         .withColumn("id_vehicule", F.lit("V0"))
     landing = f"{scratch}/landing"
     persons.write.parquet(f"{landing}/batch1")
-    query = start_casualty_changes(read_person_stream(spark, f"{landing}/*"), f"{scratch}/deltas", f"{scratch}/ckpt")
+    query = start_casualty_changes(read_person_stream(spark, f"{landing}/*"), f"{scratch}/changes", f"{scratch}/ckpt")
     query.awaitTermination()
-    before = {(r["dep"], r["mois"]): (r["nb_victimes"], r["nb_tues"]) for r in current_casualties(spark, f"{scratch}/deltas", accidents).collect()}
+    before = {(r["dep"], r["mois"]): (r["nb_victimes"], r["nb_tues"]) for r in current_casualties(spark, f"{scratch}/changes", accidents).collect()}
     assert before[("75", 2)] == (2, 1)
 
     later.write.parquet(f"{landing}/batch2")
-    query = start_casualty_changes(read_person_stream(spark, f"{landing}/*"), f"{scratch}/deltas", f"{scratch}/ckpt")
+    query = start_casualty_changes(read_person_stream(spark, f"{landing}/*"), f"{scratch}/changes", f"{scratch}/ckpt")
     query.awaitTermination()
-    after = current_casualties(spark, f"{scratch}/deltas", accidents)
+    after = current_casualties(spark, f"{scratch}/changes", accidents)
     assert {(r["dep"], r["mois"]): (r["nb_victimes"], r["nb_tues"]) for r in after.collect()}[("75", 2)] == (2, 2)
     batch = reports.casualties_by_department_month(accidents, CLEANERS["persons"](persons.unionByName(later)))
     assert _rows(after) == _rows(batch)
@@ -94,7 +94,7 @@ def test_stream_equals_batch_on_register_rows(spark, sf0001, scratch):
     persons = read_raw(spark, sf0001, "persons")
     persons.repartition(3, F.xxhash64(*persons.columns)).write.parquet(f"{scratch}/landing")
     stream = read_person_stream(spark, f"{scratch}/landing", max_files_per_trigger=1)
-    start_casualty_changes(stream, f"{scratch}/deltas", f"{scratch}/ckpt").awaitTermination()
-    got = current_casualties(spark, f"{scratch}/deltas", accidents)
+    start_casualty_changes(stream, f"{scratch}/changes", f"{scratch}/ckpt").awaitTermination()
+    got = current_casualties(spark, f"{scratch}/changes", accidents)
     want = reports.casualties_by_department_month(accidents, CLEANERS["persons"](persons))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
