@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtally.operators.cleaning import CLEANERS
+from roadtally.operators.cleaning import CLEAN_TABLES_SQL, CLEANERS
 from roadtally.plans import reports
 from roadtally.plans.audits import row_count_audit
 from roadtally.sources.delimited import parse_all_kinds
@@ -52,6 +52,30 @@ def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+# SQL of each Gold table, by name.
+_GOLD_SQL = {
+    "gravite_meteo": reports.SEVERITY_BY_WEATHER_SQL,
+    "accidents_mortels": reports.FATALITIES_BY_ROAD_LIGHT_SQL,
+    "classement_departements": reports.DEPARTMENT_RANKING_SQL,
+    "accidents_by_department_road": reports.ACCIDENTS_BY_DEPARTMENT_ROAD_SQL,
+    "casualties_by_department_month": reports.CASUALTIES_BY_DEPARTMENT_MONTH_SQL,
+}
+
+# Rows of each Gold table, as SQL over the raw views.
+GOLD_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS output_name, COUNT(*)::BIGINT AS rows FROM ({sql})" for name, sql in _GOLD_SQL.items()
+)
+
+# Rows of every Silver and Gold dataset of a layered run, as SQL over the raw views.
+LAYER_ROW_COUNTS_SQL = f"""SELECT * FROM ({CLEAN_TABLES_SQL}
+""" + " UNION ALL ".join(
+    f"SELECT 'silver' AS layer, '{t}' AS dataset, (SELECT COUNT(*) FROM clean_{t})::BIGINT AS rows"
+    for t in TABLE_ORDER
+) + ") UNION ALL " + " UNION ALL ".join(
+    f"SELECT 'gold', '{name}', COUNT(*)::BIGINT FROM ({sql})" for name, sql in _GOLD_SQL.items()
+)
+
+
 def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     """The four Silver tables read back with their declared schemas."""
     return {n: read_table(spark, f"{silver_dir}/{n}", SPECS[n].clean_schema) for n in TABLE_ORDER}

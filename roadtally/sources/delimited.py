@@ -83,6 +83,14 @@ def typed_row_counts(parsed: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+# Parsed rows per file kind (data lines, one header line skipped per file), as SQL over csv_lines.
+TYPED_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, COUNT(*)::BIGINT AS rows FROM csv_lines "
+    f"WHERE starts_with(file_name, '{SPECS[n].file_prefix}') AND line_no > 1"
+    for n in TABLE_ORDER
+)
+
+
 def field_loss_audit(lines: DataFrame) -> DataFrame:
     """Per file kind and numeric column: non-empty fields, and how many parsed to NULL.
 

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 
 from roadtally.operators import cleaning
-from roadtally.plans import audits, jobs, joined, profiles, reports
+from roadtally.plans import audits, jobs, joined, layers, profiles, reports
+from roadtally.sources import delimited
 
 CASES = {
     "clean_accidents": (jobs.clean_accidents, cleaning.CLEAN_ACCIDENTS_SQL),
@@ -64,6 +65,9 @@ CASES = {
     "persons_by_injury_folder": (jobs.persons_by_injury_folder, cleaning.CLEAN_PERSONS_SQL),
     "accidents_by_month_folder": (jobs.accidents_by_month_folder, cleaning.CLEAN_ACCIDENTS_SQL),
     "build_silver": (jobs.build_silver, audits.ROW_COUNT_AUDIT_SQL),
+    "build_gold": (jobs.build_gold, layers.GOLD_ROW_COUNTS_SQL),
+    "run_all_layers": (jobs.run_all_layers, layers.LAYER_ROW_COUNTS_SQL),
+    "typed_ingest": (jobs.typed_ingest, delimited.TYPED_ROW_COUNTS_SQL),
     "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
     "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
