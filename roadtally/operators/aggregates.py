@@ -12,7 +12,7 @@ over the person-level join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtally.functions.arith import killed_flag
@@ -55,6 +55,6 @@ def casualty_measures(summary: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def normal_weather_persons() -> F.Column:
+def normal_weather_persons() -> Column:
     """Persons of accidents in normal weather, for summing over a casualty summary."""
     return F.when(F.col("atm") == NORMAL_WEATHER, F.col("n_persons")).otherwise(F.lit(0))
