@@ -150,6 +150,30 @@ UNION ALL
 SELECT 'persons', 'grav', grav, COUNT(*)::BIGINT FROM clean_persons GROUP BY grav"""
 
 
+def late_records(clean: dict[str, DataFrame]) -> DataFrame:
+    """Cleaned accidents whose recorded year is not the year their id starts with.
+
+    Accident ids begin with the year of the delivery; a record of December of
+    the year before, delivered late, keeps its own year in ``an`` and would
+    otherwise be counted with the delivery's December in month reports.  A
+    missing year counts too.  ``dep, id_year, an, nb_accidents``, most first.
+    """
+    acc = clean["accidents"].withColumn("id_year", F.substring(KEY, 1, 4).try_cast("int"))
+    late = acc.where(F.col("an").isNull() | (F.col("an") != F.col("id_year")))
+    return (
+        late.groupBy("dep", "id_year", "an")
+        .agg(F.count(F.lit(1)).alias("nb_accidents"))
+        .orderBy(F.desc("nb_accidents"), F.asc_nulls_first("dep"), F.asc_nulls_first("an"))
+    )
+
+
+LATE_RECORDS_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT dep, TRY_CAST(substr("Num_Acc", 1, 4) AS INTEGER) AS id_year, an, COUNT(*)::BIGINT AS nb_accidents
+FROM clean_accidents
+WHERE an IS NULL OR an <> TRY_CAST(substr("Num_Acc", 1, 4) AS INTEGER)
+GROUP BY ALL ORDER BY nb_accidents DESC, dep NULLS FIRST, an NULLS FIRST"""
+
+
 def raw_key_cardinality_approx(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-NULL accident ids per raw table (HyperLogLog++ sketch)."""
     parts = [

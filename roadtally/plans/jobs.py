@@ -277,6 +277,11 @@ def silver_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.silver_partition_profile(_clean_all(spark, data_dir))
 
 
+def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned accidents whose recorded year differs from the year of their id, per department."""
+    return audits.late_records({"accidents": _clean(spark, data_dir, "accidents")})
+
+
 def raw_key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct accident ids per raw table."""
     return audits.raw_key_cardinality_approx(read_raw_tables(spark, data_dir))

@@ -69,6 +69,7 @@ CASES = {
     "run_all_layers": (jobs.run_all_layers, layers.LAYER_ROW_COUNTS_SQL),
     "typed_ingest": (jobs.typed_ingest, delimited.TYPED_ROW_COUNTS_SQL),
     "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
+    "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
     "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
