@@ -230,6 +230,11 @@ def persons_killed(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.persons_killed(_clean(spark, data_dir, "persons"))
 
 
+def speed_limit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned places per speed-limit value, classed as ok, not stated, implausible or missing."""
+    return profiles.speed_limit_profile(_clean(spark, data_dir, "places"))
+
+
 def killed_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw person row flagged 1 if killed, else 0."""
     return profiles.killed_flags(read_raw(spark, data_dir, "persons"))

@@ -116,6 +116,39 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 )
 
 
+# Speed limits above this many km/h do not exist on the network.
+MAX_SPEED_LIMIT = 130
+# Code of a value that was not stated.
+NOT_STATED = -1
+
+
+def speed_limit_profile(places: DataFrame) -> DataFrame:
+    """Cleaned places per speed-limit value, each value classed.
+
+    ``vma, status, nb``: status is ``missing`` (NULL), ``not_stated`` (-1),
+    ``implausible`` (other values <= 0 or above 130 km/h) or ``ok``.
+    """
+    vma = F.col("vma")
+    status = (
+        F.when(vma.isNull(), F.lit("missing"))
+        .when(vma == NOT_STATED, F.lit("not_stated"))
+        .when((vma <= 0) | (vma > MAX_SPEED_LIMIT), F.lit("implausible"))
+        .otherwise(F.lit("ok"))
+    )
+    return (
+        places.groupBy("vma").agg(F.count(F.lit(1)).alias("nb"))
+        .select("vma", status.alias("status"), "nb")
+        .orderBy(F.asc_nulls_first("vma"))
+    )
+
+
+SPEED_LIMIT_PROFILE_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT vma, CASE WHEN vma IS NULL THEN 'missing' WHEN vma = -1 THEN 'not_stated'
+                 WHEN vma <= 0 OR vma > 130 THEN 'implausible' ELSE 'ok' END AS status,
+       COUNT(*)::BIGINT AS nb
+FROM clean_places GROUP BY vma ORDER BY vma NULLS FIRST"""
+
+
 def places_one_per_accident_id(places: DataFrame) -> DataFrame:
     """One raw place row per accident id value (NULL is one value), first by the other columns."""
     return keep_first(places.select(*PLACES.columns), PLACES.key)

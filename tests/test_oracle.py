@@ -70,6 +70,7 @@ CASES = {
     "typed_ingest": (jobs.typed_ingest, delimited.TYPED_ROW_COUNTS_SQL),
     "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
     "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
+    "speed_limit_profile": (jobs.speed_limit_profile, profiles.SPEED_LIMIT_PROFILE_SQL),
     "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
