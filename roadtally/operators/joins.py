@@ -63,14 +63,22 @@ def heavy_keys(
     on: Sequence[str],
     max_keys: int = DEFAULT_MAX_HEAVY_KEYS,
     min_rows: int = DEFAULT_HEAVY_MIN_ROWS,
+    sample_fraction: float | None = None,
 ) -> DataFrame:
     """At most ``max_keys`` key values with at least ``min_rows`` rows each.
 
     The count is a partial aggregation (map-side combine), and only the top
-    ``max_keys`` survive, so the result is small by construction.
+    ``max_keys`` survive, so the result is small by construction.  With
+    ``sample_fraction`` the rows are counted on a fixed-seed sample and the
+    threshold scales with it, which keeps the key shuffle small on very large
+    inputs; only the choice of keys to salt depends on it, never the rows.
     """
+    threshold = min_rows
+    if sample_fraction is not None:
+        df = df.sample(fraction=sample_fraction, seed=17)
+        threshold = max(1, int(min_rows * sample_fraction))
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") >= min_rows).orderBy(F.desc("_rows")).limit(max_keys)
+    top = counts.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).limit(max_keys)
     return top.select(*on)
 
 
@@ -82,6 +90,7 @@ def skew_join(
     max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS,
     heavy_min_rows: int = DEFAULT_HEAVY_MIN_ROWS,
     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    heavy_sample_fraction: float | None = None,
 ) -> DataFrame:
     """Inner join of ``big`` and ``small`` that splits heavy keys of ``big``.
 
@@ -89,7 +98,7 @@ def skew_join(
     ``small``'s.  Rows equal ``big.join(small, on)``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(heavy_keys(big, keys, max_heavy_keys, heavy_min_rows))
+    hot = F.broadcast(heavy_keys(big, keys, max_heavy_keys, heavy_min_rows, heavy_sample_fraction))
     big_cold = big.join(hot, keys, "left_anti")
     big_hot = big.join(hot, keys, "left_semi")
     small_hot = small.join(hot, keys, "left_semi")

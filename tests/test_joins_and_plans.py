@@ -47,6 +47,13 @@ def test_skew_join_equals_plain_join(spark):
     assert [r[0] for r in heavy_keys(big, ["k"], max_keys=5, min_rows=50).collect()] == ["H"]
 
 
+def test_sampled_heavy_keys_keep_the_rows(spark):
+    big, small = _heavy_frames(spark)
+    assert [r[0] for r in heavy_keys(big, ["k"], max_keys=5, min_rows=300, sample_fraction=0.5).collect()] == ["H"]
+    got = skew_join(big, small, "k", heavy_min_rows=300, salt_buckets=5, heavy_sample_fraction=0.5)
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in big.join(small, "k").collect())
+
+
 def test_heavy_keys_are_capped(spark):
     big, _ = _heavy_frames(spark)
     assert heavy_keys(big, ["k"], max_keys=3, min_rows=1).count() == 3
