@@ -181,6 +181,11 @@ def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.severity_by_road_user(*_ap(spark, data_dir))
 
 
+def casualties_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and deaths per ten-year band of age at the accident."""
+    return reports.casualties_by_age_band(*_ap(spark, data_dir))
+
+
 def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per category of the person's own vehicle."""
     c = _clean_all(spark, data_dir)

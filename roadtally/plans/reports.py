@@ -364,6 +364,37 @@ LEFT JOIN clean_vehicles v ON p."Num_Acc" = v."Num_Acc" AND p.id_vehicule = v.id
 GROUP BY v.catv ORDER BY nb_tues DESC, v.catv NULLS FIRST"""
 
 
+# Ages outside this range (in years at the accident) are treated as unknown.
+MAX_AGE = 110
+
+
+def casualties_by_age_band(accidents: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons involved and deaths per ten-year band of age at the accident.
+
+    Age is the accident year minus the birth year; a missing year, or an age
+    below 0 or above 110, gives a NULL band.  Persons are summarised per
+    (accident, birth year) before the join, so a heavy accident is a few rows.
+    """
+    per_birth_year = persons.groupBy(KEY, "an_nais").agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
+    )
+    joined = per_birth_year.join(accidents.select(KEY, "an"), KEY)
+    age = F.col("an") - F.col("an_nais")
+    band = F.when(age.between(0, MAX_AGE), F.floor(age / 10).cast("int") * 10)
+    return (
+        joined.groupBy(band.alias("age_band"))
+        .agg(F.sum("n_persons").cast("long").alias("nb_victimes"), F.sum("n_killed").cast("long").alias("nb_tues"))
+        .orderBy(F.asc_nulls_first("age_band"))
+    )
+
+
+CASUALTIES_BY_AGE_BAND_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT CASE WHEN a.an - p.an_nais BETWEEN 0 AND 110 THEN CAST(floor((a.an - p.an_nais) / 10) AS INTEGER) * 10 END
+         AS age_band,
+       COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
+FROM {_PAIRS} GROUP BY 1 ORDER BY 1 NULLS FIRST"""
+
+
 # ----------------------------------------------------------------- counts ----
 
 

@@ -71,6 +71,7 @@ CASES = {
     "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
     "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
     "speed_limit_profile": (jobs.speed_limit_profile, profiles.SPEED_LIMIT_PROFILE_SQL),
+    "casualties_by_age_band": (jobs.casualties_by_age_band, reports.CASUALTIES_BY_AGE_BAND_SQL),
     "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
