@@ -113,3 +113,29 @@ def test_reused_join_releases_its_copy(spark, sf0001):
     got = joined.reused_join_counts(acc, per).collect()
     assert tuple(got[0]) == tuple(reports.segment_counts(acc, per).collect()[0])
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+def test_salted_join_spreads_a_key_holding_a_third_of_the_rows(spark):
+    # Made-up rows: key "H" holds a third of the large side.
+    big = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("H")).otherwise(F.concat(F.lit("K"), (F.col("id") % 500).cast("string"))).alias("k"),
+        F.col("id").alias("v"),
+    )
+    small = spark.range(500).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"), F.lit(1).alias("s"))
+    small = small.unionByName(spark.createDataFrame([("H", 2)], "k string, s int"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        def hot_partitions(df):
+            tagged = df.where(F.col("k") == "H").select(F.spark_partition_id().alias("pid"))
+            return tagged.distinct().count()
+
+        salted = skew_join(big, small, "k", heavy_min_rows=1000, salt_buckets=16)
+        assert hot_partitions(big.join(small, "k")) == 1
+        assert hot_partitions(salted) >= 4
+        assert salted.count() == big.join(small, "k").count() == 30000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
