@@ -186,6 +186,16 @@ def casualties_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.casualties_by_age_band(*_ap(spark, data_dir))
 
 
+def pedestrian_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pedestrians involved and killed per pedestrian location and action."""
+    return reports.pedestrian_profile(*_ap(spark, data_dir))
+
+
+def casualties_by_safety_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and killed per safety-equipment code and road-user category."""
+    return reports.casualties_by_safety_equipment(*_ap(spark, data_dir))
+
+
 def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per category of the person's own vehicle."""
     c = _clean_all(spark, data_dir)

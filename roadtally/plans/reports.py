@@ -395,6 +395,65 @@ SELECT CASE WHEN a.an - p.an_nais BETWEEN 0 AND 110 THEN CAST(floor((a.an - p.an
 FROM {_PAIRS} GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 
+# Road-user category of a pedestrian.
+PEDESTRIAN = 3
+
+
+def pedestrian_profile(accidents: DataFrame, persons: DataFrame) -> DataFrame:
+    """Pedestrians involved and killed per pedestrian location and action.
+
+    Pedestrians are persons of road-user category 3 in cleaned accidents;
+    ``actp`` is kept as delivered text.  Summarised per (accident, location,
+    action) before the semi-join with the accidents.
+    """
+    per_group = persons.where(F.col("catu") == PEDESTRIAN).groupBy(KEY, "locp", "actp").agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
+    )
+    listed = per_group.join(accidents.select(KEY), KEY, "left_semi")
+    return (
+        listed.groupBy("locp", "actp")
+        .agg(F.sum("n_persons").cast("long").alias("nb_pietons"), F.sum("n_killed").cast("long").alias("nb_tues"))
+        .orderBy(F.desc("nb_pietons"), F.asc_nulls_first("locp"), F.asc_nulls_first("actp"))
+    )
+
+
+PEDESTRIAN_PROFILE_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT p.locp, p.actp, COUNT(*)::BIGINT AS nb_pietons, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
+FROM {_PAIRS} WHERE p.catu = 3
+GROUP BY p.locp, p.actp ORDER BY nb_pietons DESC, p.locp NULLS FIRST, p.actp NULLS FIRST"""
+
+
+def casualties_by_safety_equipment(accidents: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons involved and killed per safety-equipment code and road-user category.
+
+    Each distinct code among ``secu1``-``secu3`` of a person counts that person
+    once (codes as delivered, -1 and 0 included); a person with no code at all
+    counts once under a NULL code.  Only persons of cleaned accidents count.
+    """
+    codes = F.array_distinct(F.filter(F.array("secu1", "secu2", "secu3"), lambda c: c.isNotNull()))
+    per_code = persons.select(KEY, "catu", "grav", F.explode_outer(codes).alias("secu"))
+    per_group = per_code.groupBy(KEY, "secu", "catu").agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
+    )
+    listed = per_group.join(accidents.select(KEY), KEY, "left_semi")
+    return (
+        listed.groupBy("secu", "catu")
+        .agg(F.sum("n_persons").cast("long").alias("nb_victimes"), F.sum("n_killed").cast("long").alias("nb_tues"))
+        .orderBy(F.asc_nulls_first("secu"), F.asc_nulls_first("catu"))
+    )
+
+
+CASUALTIES_BY_SAFETY_EQUIPMENT_SQL = f"""{CLEAN_TABLES_SQL},
+codes AS (
+  SELECT p."Num_Acc", p.catu, p.grav,
+         list_distinct(list_filter([p.secu1, p.secu2, p.secu3], lambda c: c IS NOT NULL)) AS secus
+  FROM {_PAIRS}),
+per_code AS (
+  SELECT catu, grav, unnest(CASE WHEN len(secus) = 0 THEN [NULL::INTEGER] ELSE secus END) AS secu FROM codes)
+SELECT secu, catu, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE grav = 2)::BIGINT AS nb_tues
+FROM per_code GROUP BY secu, catu ORDER BY secu NULLS FIRST, catu NULLS FIRST"""
+
+
 # ----------------------------------------------------------------- counts ----
 
 

@@ -72,6 +72,8 @@ CASES = {
     "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
     "speed_limit_profile": (jobs.speed_limit_profile, profiles.SPEED_LIMIT_PROFILE_SQL),
     "casualties_by_age_band": (jobs.casualties_by_age_band, reports.CASUALTIES_BY_AGE_BAND_SQL),
+    "pedestrian_profile": (jobs.pedestrian_profile, reports.PEDESTRIAN_PROFILE_SQL),
+    "casualties_by_safety_equipment": (jobs.casualties_by_safety_equipment, reports.CASUALTIES_BY_SAFETY_EQUIPMENT_SQL),
     "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
