@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators import cleaning
-from roadtally.plans import audits, joined, layers, profiles, reports
+from roadtally.plans import audits, breakdowns, joined, layers, profiles, reports
 from roadtally.session import new_work_dir, read_lines, read_raw, read_raw_tables
 from roadtally.sources import delimited
 from roadtally.sources.parquet import read_table, write_table
@@ -178,28 +178,28 @@ def death_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved, mean injury code and deaths per road-user category."""
-    return reports.severity_by_road_user(*_ap(spark, data_dir))
+    return breakdowns.severity_by_road_user(*_ap(spark, data_dir))
 
 
 def casualties_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per ten-year band of age at the accident."""
-    return reports.casualties_by_age_band(*_ap(spark, data_dir))
+    return breakdowns.casualties_by_age_band(*_ap(spark, data_dir))
 
 
 def pedestrian_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pedestrians involved and killed per pedestrian location and action."""
-    return reports.pedestrian_profile(*_ap(spark, data_dir))
+    return breakdowns.pedestrian_profile(*_ap(spark, data_dir))
 
 
 def casualties_by_safety_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and killed per safety-equipment code and road-user category."""
-    return reports.casualties_by_safety_equipment(*_ap(spark, data_dir))
+    return breakdowns.casualties_by_safety_equipment(*_ap(spark, data_dir))
 
 
 def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per category of the person's own vehicle."""
     c = _clean_all(spark, data_dir)
-    return reports.casualties_by_vehicle_category(c["accidents"], c["vehicles"], c["persons"])
+    return breakdowns.casualties_by_vehicle_category(c["accidents"], c["vehicles"], c["persons"])
 
 
 # ---- raw-table views and profiles ----------------------------------------

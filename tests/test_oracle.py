@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from roadtally.operators import cleaning
-from roadtally.plans import audits, jobs, joined, layers, profiles, reports
+from roadtally.plans import audits, breakdowns, jobs, joined, layers, profiles, reports
 from roadtally.sources import delimited
 
 CASES = {
@@ -68,13 +68,13 @@ CASES = {
     "build_gold": (jobs.build_gold, layers.GOLD_ROW_COUNTS_SQL),
     "run_all_layers": (jobs.run_all_layers, layers.LAYER_ROW_COUNTS_SQL),
     "typed_ingest": (jobs.typed_ingest, delimited.TYPED_ROW_COUNTS_SQL),
-    "severity_by_road_user": (jobs.severity_by_road_user, reports.SEVERITY_BY_ROAD_USER_SQL),
+    "severity_by_road_user": (jobs.severity_by_road_user, breakdowns.SEVERITY_BY_ROAD_USER_SQL),
     "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
     "speed_limit_profile": (jobs.speed_limit_profile, profiles.SPEED_LIMIT_PROFILE_SQL),
-    "casualties_by_age_band": (jobs.casualties_by_age_band, reports.CASUALTIES_BY_AGE_BAND_SQL),
-    "pedestrian_profile": (jobs.pedestrian_profile, reports.PEDESTRIAN_PROFILE_SQL),
-    "casualties_by_safety_equipment": (jobs.casualties_by_safety_equipment, reports.CASUALTIES_BY_SAFETY_EQUIPMENT_SQL),
-    "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, reports.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
+    "casualties_by_age_band": (jobs.casualties_by_age_band, breakdowns.CASUALTIES_BY_AGE_BAND_SQL),
+    "pedestrian_profile": (jobs.pedestrian_profile, breakdowns.PEDESTRIAN_PROFILE_SQL),
+    "casualties_by_safety_equipment": (jobs.casualties_by_safety_equipment, breakdowns.CASUALTIES_BY_SAFETY_EQUIPMENT_SQL),
+    "casualties_by_vehicle_category": (jobs.casualties_by_vehicle_category, breakdowns.CASUALTIES_BY_VEHICLE_CATEGORY_SQL),
 }
 
 
