@@ -6,6 +6,7 @@ import os
 
 from roadtally.__main__ import job_names, main
 from roadtally.plans import jobs
+from roadtally.session import read_lines
 
 
 def test_job_names_cover_the_jobs():
@@ -28,3 +29,14 @@ def test_layers_from_lines(spark, sf0001, scratch):
         "accidents_by_department_road", "accidents_mortels", "casualties_by_department_month",
         "classement_departements", "gravite_meteo",
     ])
+
+
+def test_ingest_once(spark, sf0001, scratch):
+    landing = os.path.join(scratch, "landing")
+    read_lines(spark, sf0001).repartitionByRange(2, "line_id").write.parquet(landing)
+    args = ["ingest", "--landing", landing, "--bronze", os.path.join(scratch, "bronze"),
+            "--silver", os.path.join(scratch, "silver"), "--checkpoint", os.path.join(scratch, "ckpt")]
+    assert main(args, spark=spark) == 0
+    typed = {r["table_name"]: r["rows"] for r in jobs.typed_ingest(spark, sf0001).collect()}
+    for name, rows in typed.items():
+        assert spark.read.parquet(os.path.join(scratch, "bronze", name)).count() == rows
