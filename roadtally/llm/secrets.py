@@ -36,7 +36,7 @@ UNBROKEN_BYTES = bytes(97 if chr(b) in ALPHABET else 32 for b in range(256))
 NUMBERS = np.full(256, 0)
 NUMBERS[list(ALPHABET.encode())] = np.arange(len(ALPHABET))
 # Mean log-likelihood ratio of a pair of characters from which a string counts as random.
-LEAST_RATIO = 0.5
+LEAST_RATIO = 1.5
 # Documents whose strings train the models, about.
 TRAINING_DOCUMENTS = 20_000
 
