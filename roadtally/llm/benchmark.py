@@ -1,9 +1,10 @@
 """Search of training documents for benchmark passages.
 
 Texts are compared as lower-case words.  Every run of ten words of a benchmark
-item is a window (a shorter item is one window); the hashes of all windows are
-sent to every task, the windows of the documents are looked up among them, and
-the words of each hit are compared.
+item is a window (a shorter item is one window).  All windows are sent to every
+task under a hash of their first words.  Each place of a document is looked up
+among them by the hash of its next words, and at a hit the whole windows are
+compared.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from roadtally.llm.common import ascii_lower, read_table, stored
 
 WINDOW_WORDS = 10
+# Words of a window that are hashed.
+KEY_WORDS = 4
 # A benchmark of more windows is joined by a shuffle instead of being sent to every task.
 BROADCAST_WINDOWS = 1_000_000
 # ASCII digits and lower-case letters, and everything beyond ASCII.
@@ -29,7 +32,12 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - WINDOW_WORDS + 1, F.lit(1)))
     windows = items.select("item_id", F.explode(F.transform(starts, lambda i: F.slice("words", i, WINDOW_WORDS))).alias("window"))
-    return windows.distinct().withColumn("key", F.xxhash64("window"))
+    return windows.distinct().withColumn("key", _key("window", F.lit(0), WINDOW_WORDS))
+
+
+def _key(words: str, start: Column, length: int) -> Column:
+    """Hash of the first words of the window at ``start``; those beyond the end do not count."""
+    return F.xxhash64(*[F.get(words, start + k) for k in range(min(length, KEY_WORDS))])
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -43,13 +51,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         windows = F.broadcast(windows)
     read = documents.select("doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
     placed = read.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
-    if len(lengths) > 1:
-        placed = placed.withColumn("length", F.explode(F.array(*map(F.lit, lengths))))
-    else:
-        placed = placed.withColumn("length", F.lit(lengths[0] if lengths else WINDOW_WORDS))
-    here = F.slice("words", F.col("start") + 1, F.col("length"))
-    whole = placed.where(F.col("start") + F.col("length") <= F.size("words"))
-    hits = whole.join(windows, (F.xxhash64(here) == F.col("key")) & (here == F.col("window")))
+    keys = [F.struct(F.lit(n).alias("length"), _key("words", F.col("start"), n).alias("key")) for n in lengths or [WINDOW_WORDS]]
+    placed = placed.withColumn("at", F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]).select("*", "at.length", F.col("at.key").alias("_key"))
+    # A window of another length can share the key.
+    whole = (F.size("window") == F.col("length")) & (F.slice("words", F.col("start") + 1, F.col("length")) == F.col("window"))
+    same = (F.col("_key") == F.col("key")) & whole
+    hits = placed.join(windows, same)
     return stored(hits.select("doc_id", "version", "item_id", "start", "length"), "benchmark-hits")
 
 
