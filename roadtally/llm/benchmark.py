@@ -19,12 +19,13 @@ WINDOW_WORDS = 10
 KEY_WORDS = 4
 # A benchmark of more windows is joined by a shuffle instead of being sent to every task.
 BROADCAST_WINDOWS = 1_000_000
-# ASCII digits and lower-case letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are of ASCII digits, lower-case letters, and everything beyond ASCII; this stands between them.
+SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
+    # Only the first and last piece can be empty.
+    return F.array_remove(F.split(ascii_lower(text), SEPARATOR), "")
 
 
 def benchmark_windows(benchmark: DataFrame) -> DataFrame:
@@ -49,8 +50,11 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lengths = [r[0] for r in windows.select(F.size("window")).distinct().collect()]
     if windows.count() <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
-    read = documents.select("doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    placed = read.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
+    read = documents.select(
+        "doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("row")
+    )
+    # Filters do not move below a row number; below ``words`` they would split every text once more.
+    placed = read.where("row >= 0 AND size(words) > 0").withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words") - 1)))
     keys = [F.struct(F.lit(n).alias("length"), _key("words", F.col("start"), n).alias("key")) for n in lengths or [WINDOW_WORDS]]
     placed = placed.withColumn("at", F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]).select("*", "at.length", F.col("at.key").alias("_key"))
     # A window of another length can share the key.
