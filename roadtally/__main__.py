@@ -37,7 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
 
     lay = sub.add_parser("layers", help="raw tables (or delivered lines) to Silver to Gold")
-    lay.add_argument("--data", required=True, help="folder holding <table>.parquet")
+    source = lay.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder holding <table>.parquet")
+    source.add_argument("--csv", help="folder of delivered text files")
     lay.add_argument("--silver", required=True)
     lay.add_argument("--gold", required=True)
     lay.add_argument("--from-lines", action="store_true", help="parse csv_lines instead of the raw tables")
@@ -60,7 +62,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("roadtally").getOrCreate()
     if args.command == "layers":
-        if args.from_lines:
+        if args.csv:
+            summary = layers.delivered_files_to_gold(spark, args.csv, args.silver, args.gold)
+        elif args.from_lines:
             summary = layers.lines_to_gold(read_lines(spark, args.data), args.silver, args.gold)
         else:
             summary = layers.run_all_layers(read_raw_tables(spark, args.data), args.silver, args.gold)

@@ -10,6 +10,7 @@ repeatable, whatever the input order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -43,11 +44,23 @@ def with_derived(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df
 
 
-def clean(raw: DataFrame, spec: TableSpec) -> DataFrame:
-    """Validate, then keep one row per key; declared columns plus derived ones."""
-    typed = raw.select(*spec.columns)
-    kept = keep_first(typed.where(is_valid(spec)), spec.key, spec.order_columns)
-    return with_derived(kept, spec)
+def clean(raw: DataFrame, spec: TableSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """Validate, then keep one row per key; declared columns plus derived ones.
+
+    With ``columns`` only the key and these are returned.  The surviving row
+    is chosen column by column in table order, so no column after the last
+    one asked for can change their values, and none is read.
+    """
+    valid = raw.where(is_valid(spec))
+    if columns is None:
+        return with_derived(keep_first(valid.select(*spec.columns), spec.key, spec.order_columns), spec)
+    needed = {"hrmn" if c == "heure" else c for c in columns}
+    last = max((i for i, c in enumerate(spec.order_columns, 1) if c in needed), default=0)
+    order = list(spec.order_columns)[:last]
+    kept = keep_first(valid.select(*spec.key, *order), spec.key, order)
+    if "heure" in columns:
+        kept = with_derived(kept, spec)
+    return kept.select(*dict.fromkeys([*spec.key, *columns]))
 
 
 def clean_accidents(raw: DataFrame) -> DataFrame:

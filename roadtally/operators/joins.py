@@ -5,12 +5,11 @@
   checking that it holds at most ``broadcast_max_rows`` rows; beyond that it
   falls back to a sort-merge join instead of shipping an unbounded table to
   every executor.
-* ``skew_join`` splits the keys that hold most rows of the large side: their
-  rows get a deterministic salt and the matching rows of the other side are
-  replicated once per salt value, so a key holding a third of the table is
-  spread over ``salt_buckets`` tasks.  Other keys take the plain shuffle join.
-  The set of heavy keys is capped by construction (top ``max_heavy_keys`` by
-  count), so broadcasting it to filter both sides is bounded.
+* ``skew_join`` splits every key that holds more than its share of the large
+  side's rows, which is one n-th for n parts.  At most n keys can, so the set
+  is small however the rows are spread.  Rows of such a key get a salt, with as
+  many values as the key has shares, and the matching rows of the other side
+  are replicated once per value.  Other keys take the plain shuffle join.
 """
 
 from __future__ import annotations
@@ -26,15 +25,11 @@ log = logging.getLogger(__name__)
 STRATEGIES = ("auto", "broadcast", "merge")
 # Largest right side, in rows, that a forced broadcast accepts.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
-# Default bounds for heavy-key detection and salting.
-DEFAULT_MAX_HEAVY_KEYS = 64
-DEFAULT_HEAVY_MIN_ROWS = 10_000
-DEFAULT_SALT_BUCKETS = 64
 
 
 def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows ; each task returns its count."""
+    return df.count() <= max_rows
 
 
 def join_with_strategy(
@@ -58,55 +53,26 @@ def join_with_strategy(
     return left.join(right, on, how)
 
 
-def heavy_keys(
-    df: DataFrame,
-    on: Sequence[str],
-    max_keys: int = DEFAULT_MAX_HEAVY_KEYS,
-    min_rows: int = DEFAULT_HEAVY_MIN_ROWS,
-    sample_fraction: float | None = None,
-) -> DataFrame:
-    """At most ``max_keys`` key values with at least ``min_rows`` rows each.
-
-    The count is a partial aggregation (map-side combine), and only the top
-    ``max_keys`` survive, so the result is small by construction.  With
-    ``sample_fraction`` the rows are counted on a fixed-seed sample and the
-    threshold scales with it, which keeps the key shuffle small on very large
-    inputs; only the choice of keys to salt depends on it, never the rows.
-    """
-    threshold = min_rows
-    if sample_fraction is not None:
-        df = df.sample(fraction=sample_fraction, seed=17)
-        threshold = max(1, int(min_rows * sample_fraction))
+def heavy_keys(df: DataFrame, on: Sequence[str], parts: int) -> DataFrame:
+    """Key values that hold more than one ``parts``-th of the rows, with ``_shares``, the parts that they fill."""
     counts = df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") >= threshold).orderBy(F.desc("_rows")).limit(max_keys)
-    return top.select(*on)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return counts.select(*on, F.ceil(F.col("_rows") * parts / total).cast("int").alias("_shares")).where("_shares > 1")
 
 
-def skew_join(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str],
-    *,
-    max_heavy_keys: int = DEFAULT_MAX_HEAVY_KEYS,
-    heavy_min_rows: int = DEFAULT_HEAVY_MIN_ROWS,
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
-    heavy_sample_fraction: float | None = None,
-) -> DataFrame:
+def skew_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], parts: int | None = None) -> DataFrame:
     """Inner join of ``big`` and ``small`` that splits heavy keys of ``big``.
 
-    Output columns: the key columns once, then ``big``'s other columns, then
+    ``parts`` defaults to the session's number of shuffle partitions.  Output
+    columns: the key columns once, then ``big``'s other columns, then
     ``small``'s.  Rows equal ``big.join(small, on)``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = F.broadcast(heavy_keys(big, keys, max_heavy_keys, heavy_min_rows, heavy_sample_fraction))
-    big_cold = big.join(hot, keys, "left_anti")
-    big_hot = big.join(hot, keys, "left_semi")
-    small_hot = small.join(hot, keys, "left_semi")
-
-    # Deterministic salt, so a recomputed partition after a lost executor
-    # sends every row to the same bucket again.
-    salted_big = big_hot.withColumn("_salt", F.pmod(F.xxhash64(*big_hot.columns), F.lit(salt_buckets)))
-    replicated = small_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    hot_part = salted_big.join(replicated, [*keys, "_salt"], "inner").drop("_salt")
-    cold_part = big_cold.join(small, keys, "inner")
-    return cold_part.unionByName(hot_part)
+    parts = parts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(heavy_keys(big, keys, parts))
+
+    # A salt from the row itself sends it to the same task again after a lost executor.
+    shares = F.coalesce("_shares", F.lit(1))
+    salted = big.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*big.columns), shares)).drop("_shares")
+    replicated = small.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), (shares - 1).cast("long")))).drop("_shares")
+    return salted.join(replicated, [*keys, "_salt"]).drop("_salt")

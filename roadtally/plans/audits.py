@@ -159,19 +159,19 @@ def late_records(clean: dict[str, DataFrame]) -> DataFrame:
     missing year counts too.  ``dep, id_year, an, nb_accidents``, most first.
     """
     acc = clean["accidents"].withColumn("id_year", F.substring(KEY, 1, 4).try_cast("int"))
-    late = acc.where(F.col("an").isNull() | (F.col("an") != F.col("id_year")))
+    late = acc.where(F.col("an").isNull() | ~F.col("an").eqNullSafe(F.col("id_year")))
     return (
         late.groupBy("dep", "id_year", "an")
         .agg(F.count(F.lit(1)).alias("nb_accidents"))
-        .orderBy(F.desc("nb_accidents"), F.asc_nulls_first("dep"), F.asc_nulls_first("an"))
+        .orderBy(F.desc("nb_accidents"), F.asc_nulls_first("dep"), F.asc_nulls_first("an"), F.asc_nulls_first("id_year"))
     )
 
 
 LATE_RECORDS_SQL = f"""{CLEAN_TABLES_SQL}
 SELECT dep, TRY_CAST(substr("Num_Acc", 1, 4) AS INTEGER) AS id_year, an, COUNT(*)::BIGINT AS nb_accidents
 FROM clean_accidents
-WHERE an IS NULL OR an <> TRY_CAST(substr("Num_Acc", 1, 4) AS INTEGER)
-GROUP BY ALL ORDER BY nb_accidents DESC, dep NULLS FIRST, an NULLS FIRST"""
+WHERE an IS NULL OR an IS DISTINCT FROM TRY_CAST(substr("Num_Acc", 1, 4) AS INTEGER)
+GROUP BY ALL ORDER BY nb_accidents DESC, dep NULLS FIRST, an NULLS FIRST, id_year NULLS FIRST"""
 
 
 def raw_key_cardinality_approx(raw: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:

@@ -46,16 +46,22 @@ SELECT p.catu, COUNT(*)::BIGINT AS nb_victimes,
 FROM {PAIRS_FROM_SQL} GROUP BY p.catu ORDER BY p.catu NULLS FIRST"""
 
 
+# Road-user category of a pedestrian.
+PEDESTRIAN = 3
+
+
 def casualties_by_vehicle_category(accidents: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
     """Persons and deaths per category of the person's own vehicle (``catv``).
 
     A person's vehicle is the cleaned vehicle with the same accident id and
     vehicle id (a missing vehicle id matches nothing); persons without one are
-    counted under a NULL category.  Only persons of cleaned accidents count.
+    counted under a NULL category, and so are pedestrians, whose vehicle id is
+    that of the vehicle that hit them.  Only persons of cleaned accidents count.
     Persons are summarised per (accident, vehicle id) before the one-to-one
     join with vehicles, so a bus with many passengers is one row.
     """
-    per_vehicle = persons.groupBy(KEY, "id_vehicule").agg(
+    own_vehicle = F.when(F.col("catu").eqNullSafe(PEDESTRIAN), None).otherwise(F.col("id_vehicule"))
+    per_vehicle = persons.groupBy(KEY, own_vehicle.alias("id_vehicule")).agg(
         F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
     )
     listed = per_vehicle.join(accidents.select(KEY), KEY, "left_semi")
@@ -71,6 +77,7 @@ CASUALTIES_BY_VEHICLE_CATEGORY_SQL = f"""{CLEAN_TABLES_SQL}
 SELECT v.catv, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
 FROM {PAIRS_FROM_SQL}
 LEFT JOIN clean_vehicles v ON p."Num_Acc" = v."Num_Acc" AND p.id_vehicule = v.id_vehicule
+  AND p.catu IS DISTINCT FROM 3
 GROUP BY v.catv ORDER BY nb_tues DESC, v.catv NULLS FIRST"""
 
 
@@ -89,7 +96,7 @@ def casualties_by_age_band(accidents: DataFrame, persons: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
     )
     joined = per_birth_year.join(accidents.select(KEY, "an"), KEY)
-    age = F.col("an") - F.col("an_nais")
+    age = F.try_subtract("an", "an_nais")
     band = F.when(age.between(0, MAX_AGE), F.floor(age / 10).cast("int") * 10)
     return (
         joined.groupBy(band.alias("age_band"))
@@ -99,16 +106,12 @@ def casualties_by_age_band(accidents: DataFrame, persons: DataFrame) -> DataFram
 
 
 CASUALTIES_BY_AGE_BAND_SQL = f"""{CLEAN_TABLES_SQL}
-SELECT CASE WHEN a.an - p.an_nais BETWEEN 0 AND 110 THEN CAST(floor((a.an - p.an_nais) / 10) AS INTEGER) * 10 END
+SELECT CASE WHEN a.an::BIGINT - p.an_nais BETWEEN 0 AND 110 THEN CAST(floor((a.an - p.an_nais) / 10) AS INTEGER) * 10 END
          AS age_band,
        COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
 FROM {PAIRS_FROM_SQL} GROUP BY 1 ORDER BY 1 NULLS FIRST"""
 
 
-# Road-user category of a pedestrian.
-PEDESTRIAN = 3
-
-
 def pedestrian_profile(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """Pedestrians involved and killed per pedestrian location and action.
 
@@ -162,3 +165,38 @@ per_code AS (
   SELECT catu, grav, unnest(CASE WHEN len(secus) = 0 THEN [NULL::INTEGER] ELSE secus END) AS secu FROM codes)
 SELECT secu, catu, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE grav = 2)::BIGINT AS nb_tues
 FROM per_code GROUP BY secu, catu ORDER BY secu NULLS FIRST, catu NULLS FIRST"""
+
+
+def casualties_by_trip_purpose(accidents: DataFrame, persons: DataFrame) -> DataFrame:
+    """Persons involved and killed per trip purpose and road-user category, codes as delivered."""
+    per_accident = persons.groupBy(KEY, "trajet", "catu").agg(
+        F.count(F.lit(1)).alias("n_persons"), F.sum(killed_flag("grav")).cast("long").alias("n_killed")
+    )
+    listed = per_accident.join(accidents.select(KEY), KEY, "left_semi")
+    return listed.groupBy("trajet", "catu").agg(F.sum("n_persons").alias("nb_victimes"), F.sum("n_killed").alias("nb_tues"))
+
+
+CASUALTIES_BY_TRIP_PURPOSE_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT p.trajet, p.catu, COUNT(*)::BIGINT AS nb_victimes, COUNT(*) FILTER (WHERE p.grav = 2)::BIGINT AS nb_tues
+FROM {PAIRS_FROM_SQL} GROUP BY ALL"""
+
+
+def obstacle_profile(accidents: DataFrame, vehicles: DataFrame, persons: DataFrame) -> DataFrame:
+    """Vehicles per fixed and moving obstacle hit (codes as delivered), with the deaths in their accidents.
+
+    A death counts once in each group that its accident has a vehicle in.
+    """
+    hit = vehicles.groupBy(KEY, "obs", "obsm").agg(F.count(F.lit(1)).alias("n_vehicles"))
+    killed = persons.where(killed_flag("grav") == 1).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_killed"))
+    listed = hit.join(accidents.select(KEY), KEY, "left_semi").join(killed, KEY, "left")
+    return listed.groupBy("obs", "obsm").agg(
+        F.sum("n_vehicles").alias("nb_vehicules"), F.coalesce(F.sum("n_killed"), F.lit(0)).alias("nb_tues")
+    )
+
+
+OBSTACLE_PROFILE_SQL = f"""{CLEAN_TABLES_SQL}
+SELECT obs, obsm, SUM(n)::BIGINT AS nb_vehicules, COALESCE(SUM(killed), 0)::BIGINT AS nb_tues
+FROM (SELECT "Num_Acc", obs, obsm, COUNT(*) AS n FROM clean_vehicles GROUP BY ALL) v
+JOIN (SELECT "Num_Acc" FROM clean_accidents) USING ("Num_Acc")
+LEFT JOIN (SELECT "Num_Acc", COUNT(*) AS killed FROM clean_persons WHERE grav = 2 GROUP BY ALL) USING ("Num_Acc")
+GROUP BY ALL"""

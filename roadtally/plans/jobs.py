@@ -17,19 +17,27 @@ from roadtally.plans import audits, breakdowns, joined, layers, profiles, report
 from roadtally.session import new_work_dir, read_lines, read_raw, read_raw_tables
 from roadtally.sources import delimited
 from roadtally.sources.parquet import read_table, write_table
-from roadtally.tables import ACCIDENTS, PERSONS, PLACES, TABLE_ORDER
+from roadtally.tables import ACCIDENTS, PERSONS, PLACES, SPECS, TABLE_ORDER
 
 
-def _clean(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return cleaning.CLEANERS[name](read_raw(spark, data_dir, name))
+def _clean(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """A cleaned table; with ``columns``, only its key and these."""
+    return cleaning.clean(read_raw(spark, data_dir, name), SPECS[name], columns or None)
 
 
 def _clean_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: _clean(spark, data_dir, name) for name in TABLE_ORDER}
 
 
-def _ap(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _clean(spark, data_dir, "accidents"), _clean(spark, data_dir, "persons")
+def _ap(spark: SparkSession, data_dir: str, accident: str, *person: str) -> tuple[DataFrame, DataFrame]:
+    """Cleaned accidents with the columns named in ``accident``, and persons with ``grav`` and ``person``."""
+    return _clean(spark, data_dir, "accidents", *accident.split()), _clean(spark, data_dir, "persons", "grav", *person)
+
+
+def _road_light_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four cleaned tables with the columns that tell where, in what light and how badly people were hurt."""
+    columns = {"accidents": ["mois", "lum", "dep", "atm"], "places": ["catr"], "vehicles": ["id_vehicule"], "persons": ["grav"]}
+    return {name: _clean(spark, data_dir, name, *columns[name]) for name in TABLE_ORDER}
 
 
 # ---- cleaning ------------------------------------------------------------
@@ -70,94 +78,96 @@ def vehicles_one_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved, mean injury code and deaths per weather code."""
-    return reports.severity_by_weather(*_ap(spark, data_dir))
+    return reports.severity_by_weather(*_ap(spark, data_dir, "atm"))
 
 
 def mean_severity_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded mean injury code per weather code."""
-    return reports.mean_severity_by_weather(*_ap(spark, data_dir))
+    return reports.mean_severity_by_weather(*_ap(spark, data_dir, "atm"))
 
 
 def mean_severity_by_lighting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean injury code per lighting code, rounded half up."""
-    return reports.mean_severity_by_lighting(*_ap(spark, data_dir))
+    return reports.mean_severity_by_lighting(*_ap(spark, data_dir, "lum"))
 
 
 def fatalities_by_road_light(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per road category and lighting, counted once per vehicle of the accident."""
-    c = _clean_all(spark, data_dir)
+    c = _road_light_tables(spark, data_dir)
     return reports.fatalities_by_road_light(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
 def fatalities_by_road_light_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per road category and lighting, each death counted once."""
-    c = _clean_all(spark, data_dir)
+    c = _road_light_tables(spark, data_dir)
     return reports.fatalities_by_road_light(c["accidents"], c["places"], c["vehicles"], c["persons"], per_person=True)
 
 
 def department_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments ranked by accidents with persons, with deaths and deaths per 100 accidents."""
-    return reports.department_ranking(*_ap(spark, data_dir))
+    return reports.department_ranking(*_ap(spark, data_dir, "dep"))
 
 
 def department_ranking_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 15 rows of the department ranking."""
-    return reports.department_ranking_top(*_ap(spark, data_dir), k=15)
+    return reports.department_ranking_top(*_ap(spark, data_dir, "dep"), k=15)
 
 
 def department_ranking_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Department ranking on an approximate distinct accident count, for very large inputs."""
-    return reports.department_ranking_approx(*_ap(spark, data_dir))
+    return reports.department_ranking_approx(*_ap(spark, data_dir, "dep"))
 
 
 def deaths_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per department (0 where a department has persons but no death)."""
-    return reports.deaths_by_department(*_ap(spark, data_dir))
+    return reports.deaths_by_department(*_ap(spark, data_dir, "dep"))
 
 
 def accidents_with_persons_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct accidents with at least one person, per department."""
-    return reports.accidents_with_persons_by_department(*_ap(spark, data_dir))
+    return reports.accidents_with_persons_by_department(*_ap(spark, data_dir, "dep"))
 
 
 def department_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons, distinct accidents, deaths and mean injury code per department, in one aggregation."""
-    return reports.department_profile(*_ap(spark, data_dir))
+    return reports.department_profile(*_ap(spark, data_dir, "dep"))
 
 
 def department_accident_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accidents per department, ranked over all departments."""
-    return reports.department_accident_rank(_clean(spark, data_dir, "accidents"))
+    return reports.department_accident_rank(_clean(spark, data_dir, "accidents", "dep"))
 
 
 def accidents_by_department_road(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents per department and road category (accidents joined to their place)."""
-    return reports.accidents_by_department_road(_clean(spark, data_dir, "accidents"), _clean(spark, data_dir, "places"))
+    return reports.accidents_by_department_road(
+        _clean(spark, data_dir, "accidents", "dep"), _clean(spark, data_dir, "places", "catr")
+    )
 
 
 def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: accident-person pairs, deaths, and persons in normal weather."""
-    return reports.segment_counts(*_ap(spark, data_dir))
+    return reports.segment_counts(*_ap(spark, data_dir, "atm"))
 
 
 def casualties_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per department and month."""
-    return reports.casualties_by_department_month(*_ap(spark, data_dir))
+    return reports.casualties_by_department_month(*_ap(spark, data_dir, "dep mois"))
 
 
 def death_rate_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deaths per 100 persons involved per department and month."""
-    return reports.death_rate_by_department_month(*_ap(spark, data_dir))
+    return reports.death_rate_by_department_month(*_ap(spark, data_dir, "dep mois"))
 
 
 def casualties_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per derived hour of the accident."""
-    return reports.casualties_by_hour(*_ap(spark, data_dir))
+    return reports.casualties_by_hour(*_ap(spark, data_dir, "heure"))
 
 
 def vehicle_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned vehicles per vehicle category, most frequent first."""
-    return reports.vehicle_categories(_clean(spark, data_dir, "vehicles"))
+    return reports.vehicle_categories(_clean(spark, data_dir, "vehicles", "catv"))
 
 
 def accidents_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,34 +182,45 @@ def busiest_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def death_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row comparing total deaths as each report counts them."""
-    c = _clean_all(spark, data_dir)
+    c = _road_light_tables(spark, data_dir)
     return reports.death_totals_reconciliation(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
 def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved, mean injury code and deaths per road-user category."""
-    return breakdowns.severity_by_road_user(*_ap(spark, data_dir))
+    return breakdowns.severity_by_road_user(*_ap(spark, data_dir, "mois", "catu"))
 
 
 def casualties_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per ten-year band of age at the accident."""
-    return breakdowns.casualties_by_age_band(*_ap(spark, data_dir))
+    return breakdowns.casualties_by_age_band(*_ap(spark, data_dir, "an", "an_nais"))
 
 
 def pedestrian_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pedestrians involved and killed per pedestrian location and action."""
-    return breakdowns.pedestrian_profile(*_ap(spark, data_dir))
+    return breakdowns.pedestrian_profile(*_ap(spark, data_dir, "mois", "catu", "locp", "actp"))
 
 
 def casualties_by_safety_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and killed per safety-equipment code and road-user category."""
-    return breakdowns.casualties_by_safety_equipment(*_ap(spark, data_dir))
+    return breakdowns.casualties_by_safety_equipment(*_ap(spark, data_dir, "mois", "catu", "secu1", "secu2", "secu3"))
 
 
 def casualties_by_vehicle_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved and deaths per category of the person's own vehicle."""
-    c = _clean_all(spark, data_dir)
-    return breakdowns.casualties_by_vehicle_category(c["accidents"], c["vehicles"], c["persons"])
+    accidents, persons = _ap(spark, data_dir, "mois", "id_vehicule", "catu")
+    return breakdowns.casualties_by_vehicle_category(accidents, _clean(spark, data_dir, "vehicles", "catv"), persons)
+
+
+def casualties_by_trip_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons involved and killed per trip purpose and road-user category."""
+    return breakdowns.casualties_by_trip_purpose(*_ap(spark, data_dir, "mois", "trajet", "catu"))
+
+
+def obstacle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles per fixed and moving obstacle hit, with the deaths in their accidents."""
+    accidents, persons = _ap(spark, data_dir, "mois")
+    return breakdowns.obstacle_profile(accidents, _clean(spark, data_dir, "vehicles", "obs", "obsm"), persons)
 
 
 # ---- raw-table views and profiles ----------------------------------------
@@ -312,7 +333,7 @@ def raw_key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accidents_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accidents joined to their cleaned persons, heavy accident ids salted."""
-    return joined.accidents_persons(*_ap(spark, data_dir))
+    return joined.accidents_persons(_clean(spark, data_dir, "accidents"), _clean(spark, data_dir, "persons"))
 
 
 def accidents_places_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -333,7 +354,7 @@ def vehicle_person_combinations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def reused_join_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three counts from one materialised accidents-persons join, released afterwards."""
-    return joined.reused_join_counts(*_ap(spark, data_dir))
+    return joined.reused_join_counts(*_ap(spark, data_dir, "atm"))
 
 
 # ---- delivered text files -------------------------------------------------

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from roadtally.operators.cleaning import CLEAN_TABLES_SQL, CLEANERS
 from roadtally.plans import reports
 from roadtally.plans.audits import row_count_audit
-from roadtally.sources.delimited import parse_all_kinds
+from roadtally.sources.delimited import parse_all_kinds, read_delivered_lines
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import SPECS, TABLE_ORDER
 
@@ -131,3 +131,11 @@ def build_silver_from_lines(lines: DataFrame, silver_dir: str) -> DataFrame:
 def lines_to_gold(lines: DataFrame, silver_dir: str, gold_dir: str) -> DataFrame:
     """Delivered lines to Silver to Gold; one row per written dataset."""
     return run_all_layers(parse_all_kinds(lines), silver_dir, gold_dir)
+
+
+def delivered_files_to_gold(spark: SparkSession, folder: str, silver_dir: str, gold_dir: str) -> DataFrame:
+    """A folder of delivered files to Silver to Gold; rows read, kept and written: ``layer, dataset, rows``."""
+    silver_counts = build_silver(parse_all_kinds(read_delivered_lines(spark, folder)), silver_dir)
+    gold_counts = build_gold(read_silver(spark, silver_dir), gold_dir)
+    raw = silver_counts.select(F.lit("raw").alias("layer"), F.col("table_name").alias("dataset"), F.col("raw_rows").alias("rows"))
+    return raw.unionByName(_layer_summary(silver_counts, gold_counts))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,20 +32,14 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared work folder: the session's checkpoint directory.
+    """The folder for tables that jobs write on their way: ``spark.checkpoint.dir``, else the warehouse folder.
 
-    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
-    can reach.  Only a local-mode session without one gets a fresh scratch
-    folder, which is then set as its checkpoint directory.
+    On a cluster every executor must reach it.  Jobs leave what they write
+    there, since their results are read from it; whoever owns the session
+    clears the folder when no result is needed any more.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder for jobs that write tables")
-    root = tempfile.mkdtemp(prefix="roadtally-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

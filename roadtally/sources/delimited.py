@@ -2,11 +2,11 @@
 
 Two entry points share one parsing rule:
 
-* ``read_delimited_files`` reads delivered files from storage with Spark's CSV
-  source (splittable, parallel per file block);
-* ``parse_delimited_lines`` parses a table of already-landed text lines
-  (``line_id, file_name, line_no, line``) with ``from_csv``, row by row inside
-  whole-stage code, so nothing leaves the JVM.
+* ``parse_delimited_lines`` parses a table of landed text lines
+  (``file_name, line_no, line``) with ``from_csv``, row by row inside
+  whole-stage code, so nothing leaves the JVM;
+* ``read_delivered_lines`` gives such a table for a folder of delivered files,
+  so files and landed lines are parsed alike, empty lines included.
 
 Both read every field as text first and then type it with a strict rule that
 keeps the row: an integer is an optional ``-`` and digits (``" -1"`` is not
@@ -27,8 +27,8 @@ from pyspark.sql import types as T
 from roadtally.functions.text import field_float, field_int
 from roadtally.tables import SPECS, TABLE_ORDER, TableSpec
 
-# Options of the delivered format, for both the file reader and from_csv.
-CSV_OPTIONS = {"sep": ";", "quote": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
+# Options of the delivered format; a quote inside a quoted field is doubled.
+CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "encoding": "UTF-8"}
 
 
 def text_schema(spec: TableSpec) -> T.StructType:
@@ -71,10 +71,24 @@ def parse_all_kinds(lines: DataFrame) -> dict[str, DataFrame]:
     return {name: parse_delimited_lines(lines, SPECS[name]) for name in TABLE_ORDER}
 
 
+def read_delivered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of delivered files as ``file_name, line_no, line``; ``line_no`` is 1 for a file's header, else 2.
+
+    Large files are read in parallel blocks.  A header is the first line of
+    its file's first block; it holds column names, which no data line repeats.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("at"),
+    )
+    headers = lines.where("block = 0").groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    is_header = F.col("line").eqNullSafe(F.col("header"))
+    return lines.join(headers, "path", "left").select("file_name", F.when(is_header, 1).otherwise(2).alias("line_no"), "line")
+
+
 def read_delimited_files(spark: SparkSession, paths: str | list[str], spec: TableSpec) -> DataFrame:
-    """Typed rows of delivered files on storage, header line of each file skipped."""
-    fields = spark.read.options(**CSV_OPTIONS).option("header", "true").schema(text_schema(spec)).csv(paths)
-    return type_fields(fields, spec)
+    """Typed rows of delivered files of one kind, header line of each file skipped."""
+    return parse_delimited_lines(read_delivered_lines(spark, paths), spec)
 
 
 def typed_row_counts(parsed: dict[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,8 @@ from collections import Counter
 
 import pytest
 
+from roadtally.plans import layers
+from roadtally.session import read_lines
 from roadtally.sources.delimited import (
     field_loss_audit,
     parse_all_kinds,
@@ -134,3 +136,33 @@ def test_field_loss_audit(spark):
     assert got[("persons", "etatp")] == (2, 0)
     assert got[("places", "vma")] == (1, 0)
     assert all(0 <= lost <= p for p, lost in got.values())
+
+
+def test_quotes_and_backslashes_inside_fields(spark, scratch):
+    """The addresses are made up for the test."""
+    head = ";".join(['"x"'] * 15)
+    begin = '"202300000001";"1";"2";"2023";"07:30";"1";"75";"001";"1";"1";"1";"1";'
+    addresses = {r'"RUE A\"': "RUE A" + chr(92), '"RUE ""C; D"""': 'RUE "C; D"', '"RUE ""C"""': 'RUE "C"'}
+    texts = [head, *[f'{begin}{a};"45.5";"2.5"' for a in addresses], "", begin]
+    lines = spark.createDataFrame([(i, "caract-1.csv", i, t) for i, t in enumerate(texts, 1)], "line_id long, file_name string, line_no int, line string")
+    with open(os.path.join(scratch, "caract-1.csv"), "w", encoding="utf-8") as file:
+        file.write("\n".join(texts) + "\n")
+    for rows in (parse_delimited_lines(lines, ACCIDENTS), read_delimited_files(spark, scratch, ACCIDENTS)):
+        got = [(r.adr, r.lat, r.long) for r in rows.collect()]
+        assert got == [(a, 45.5, 2.5) for a in addresses.values()] + [(None, None, None)] * 2
+
+
+def test_delivered_files_give_the_same_layers_as_lines(spark, sf0001, scratch):
+    lines = read_lines(spark, sf0001)
+    files = os.path.join(scratch, "files")
+    os.mkdir(files)
+    rows = {}
+    for r in lines.orderBy("file_name", "line_no").collect():
+        rows.setdefault(r.file_name, []).append(r.line)
+    for name, texts in rows.items():
+        with open(os.path.join(files, name), "w", encoding="utf-8", newline="") as file:
+            file.writelines(t + "\n" for t in texts)
+    got = {(r.layer, r.dataset): r.rows for r in layers.delivered_files_to_gold(spark, files, f"{scratch}/s1", f"{scratch}/g1").collect()}
+    want = {(r.layer, r.dataset): r.rows for r in layers.lines_to_gold(lines, f"{scratch}/s2", f"{scratch}/g2").collect()}
+    assert {k: v for k, v in got.items() if k[0] != "raw"} == want
+    assert sum(v for k, v in got.items() if k[0] == "raw") == lines.where("line_no > 1").count()

@@ -6,13 +6,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from roadtally.operators.cleaning import CLEANERS
+from roadtally.operators.cleaning import CLEANERS, clean
 from roadtally.operators.dedup import keep_first
 from roadtally.operators.joins import heavy_keys, join_with_strategy, skew_join
-from roadtally.plans import joined, reports
+from roadtally.plans import jobs, joined, reports
 from roadtally.session import read_raw_tables
 from roadtally.sources.parquet import read_table, write_table
-from roadtally.tables import PERSONS
+from roadtally.tables import PERSONS, SPECS
 
 
 def _plan(df) -> str:
@@ -41,28 +41,36 @@ def _heavy_frames(spark):
 def test_skew_join_equals_plain_join(spark):
     big, small = _heavy_frames(spark)
     want = Counter(tuple(r) for r in big.join(small, "k").collect())
-    got_df = skew_join(big, small, "k", heavy_min_rows=50, salt_buckets=7)
+    got_df = skew_join(big, small, "k", parts=7)
     assert Counter(tuple(r) for r in got_df.collect()) == want
     assert got_df.columns == ["k", "v", "w", "s"]
-    assert [r[0] for r in heavy_keys(big, ["k"], max_keys=5, min_rows=50).collect()] == ["H"]
+    assert [tuple(r) for r in heavy_keys(big, ["k"], 7).collect()] == [("H", 5)]
 
 
-def test_sampled_heavy_keys_keep_the_rows(spark):
-    big, small = _heavy_frames(spark)
-    assert [r[0] for r in heavy_keys(big, ["k"], max_keys=5, min_rows=300, sample_fraction=0.5).collect()] == ["H"]
-    got = skew_join(big, small, "k", heavy_min_rows=300, salt_buckets=5, heavy_sample_fraction=0.5)
-    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in big.join(small, "k").collect())
+def test_all_equally_heavy_keys_are_split(spark):
+    big = spark.range(100 * 50).select((F.col("id") % 100).alias("k"), "id")
+    small = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("s"))
+    assert {r["_shares"] for r in heavy_keys(big, ["k"], 200).collect()} == {2}
+    assert heavy_keys(big, ["k"], 200).count() == 100
+    got = skew_join(big, small, "k", parts=200)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, big.join(small, "k").collect()))
 
 
-def test_heavy_keys_are_capped(spark):
-    big, _ = _heavy_frames(spark)
-    assert heavy_keys(big, ["k"], max_keys=3, min_rows=1).count() == 3
+def test_cleaning_reads_only_needed_columns(spark, sf0001):
+    plan = _explain(jobs.accidents_by_department_road(spark, sf0001))
+    assert "ReadSchema: struct<Num_Acc:string,catr:int>" in plan
+    raw = read_raw_tables(spark, sf0001)
+    for name, columns in (("accidents", ["heure", "lum"]), ("places", ["surf"]), ("vehicles", []), ("persons", ["grav", "catu"])):
+        spec = SPECS[name]
+        pruned = clean(raw[name], spec, columns)
+        full = clean(raw[name], spec).select(*pruned.columns)
+        assert Counter(map(tuple, pruned.collect())) == Counter(map(tuple, full.collect()))
 
 
 def test_skewed_person_join_on_real_rows(spark, sf001):
     raw = read_raw_tables(spark, sf001)
     acc, per = CLEANERS["accidents"](raw["accidents"]), CLEANERS["persons"](raw["persons"])
-    salted = joined.accidents_persons(acc, per, heavy_min_rows=500, salt_buckets=16)
+    salted = joined.accidents_persons(acc, per, parts=16)
     plain = acc.join(per, "Num_Acc")
     assert salted.count() == plain.count()
     assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
@@ -131,7 +139,7 @@ def test_salted_join_spreads_a_key_holding_a_third_of_the_rows(spark):
             tagged = df.where(F.col("k") == "H").select(F.spark_partition_id().alias("pid"))
             return tagged.distinct().count()
 
-        salted = skew_join(big, small, "k", heavy_min_rows=1000, salt_buckets=16)
+        salted = skew_join(big, small, "k", parts=16)
         assert hot_partitions(big.join(small, "k")) == 1
         assert hot_partitions(salted) >= 4
         assert salted.count() == big.join(small, "k").count() == 30000

@@ -20,6 +20,8 @@ CASES = {
     "clean_persons": (jobs.clean_persons, cleaning.CLEAN_PERSONS_SQL),
     "places_one_per_accident_id": (jobs.places_one_per_accident_id, profiles.PLACES_ONE_PER_ACCIDENT_ID_SQL),
     "vehicles_one_per_key": (jobs.vehicles_one_per_key, profiles.VEHICLES_ONE_PER_KEY_SQL),
+    "casualties_by_trip_purpose": (jobs.casualties_by_trip_purpose, breakdowns.CASUALTIES_BY_TRIP_PURPOSE_SQL),
+    "obstacle_profile": (jobs.obstacle_profile, breakdowns.OBSTACLE_PROFILE_SQL),
     "severity_by_weather": (jobs.severity_by_weather, reports.SEVERITY_BY_WEATHER_SQL),
     "mean_severity_by_weather": (jobs.mean_severity_by_weather, reports.MEAN_SEVERITY_BY_WEATHER_SQL),
     "mean_severity_by_lighting": (jobs.mean_severity_by_lighting, reports.MEAN_SEVERITY_BY_LIGHTING_SQL),
