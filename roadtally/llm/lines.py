@@ -9,6 +9,9 @@ intervals of the array whose longest common prefix is long enough.  In each
 interval the first suffix in corpus order is the original; the lines that the
 others share with it are later copies and go.  Where such copies overlap or
 touch, they add up to the maximal repeated run.
+
+A short line alone can recur by chance, but one of many words is a passage, so
+it counts as a run by itself.
 """
 
 from __future__ import annotations
@@ -20,45 +23,56 @@ from roadtally.llm.common import read_table, stored
 
 # Lines of the shortest repeated run that is removed.
 MIN_LINES = 2
+# Words of a line that counts as a run by itself.
+LONG_LINE_WORDS = 50
 
 
-def _ranked(suffixes: DataFrame) -> DataFrame:
-    """Suffixes whose pair (a, b) another position shares, with the pair's rank and first position."""
+def _ranked(suffixes: DataFrame, *others: str) -> DataFrame:
+    """Suffixes whose pair (a, b) another position shares, with the pair's rank and first position, and ``others``."""
     here = F.struct("doc_id", "version", "line")
     pairs = suffixes.groupBy("a", "b").agg(F.min(here).alias("first"), F.max(here).alias("last"))
     # Increasing ids over a global sort keep the order of the pairs.
     ranks = pairs.where("first < last").select("a", "b", "first").orderBy("a", "b").withColumn("rank", F.monotonically_increasing_id())
-    return stored(suffixes.join(stored(ranks, "ranks"), ["a", "b"]).select("doc_id", "version", "line", "rank", "first"), "suffixes")
+    return stored(suffixes.join(stored(ranks, "ranks"), ["a", "b"]).select("doc_id", "version", "line", "rank", "first", *others), "suffixes")
+
+
+def _later(ranked: DataFrame) -> DataFrame:
+    """The suffixes that are not the first of their interval in corpus order."""
+    return ranked.where(~F.struct("doc_id", "version", "line").eqNullSafe(F.col("first")))
+
 
+def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, long_words: int = LONG_LINE_WORDS) -> DataFrame:
+    """The lines (doc_id, version, line from 0) of ``documents`` that are later copies of a run.
 
-def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """The lines (doc_id, version, line from 0) of ``documents`` that are later copies of a run of ``min_lines`` or more.
+    A run has ``min_lines`` lines or more, or is one line of ``long_words`` words or more.
 
     ``version`` is a hash of the text: rows with equal doc_id and text are one document.
     """
     lines = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # Two hashes with different seeds make a 128-bit line id.
-    ids = lines.select("doc_id", "version", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
-    ranked, depth = _ranked(ids).distinct(), 1
+    is_long = F.size(F.split("text", r"\s+")) >= long_words
+    ids = lines.select("doc_id", "version", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), is_long.alias("long"))
+    single = _ranked(ids, "long").distinct()
+    long_copies = _later(single.where("long")).select("doc_id", "version", "line")
+    ranked, depth = single.drop("long"), 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
         further = ranked.select("doc_id", "version", (F.col("line") - step).alias("line"), F.col("rank").alias("b"))
         here = ranked.select("doc_id", "version", "line", F.col("rank").alias("a"))
         same = (F.col("x.doc_id").eqNullSafe(F.col("y.doc_id"))) & (F.col("x.version") == F.col("y.version")) & (F.col("x.line") == F.col("y.line"))
         ranked, depth = _ranked(here.alias("x").join(further.alias("y"), same).select("x.*", "y.b")), depth + step
-    later = ranked.where(F.struct("doc_id", "version", "line") != F.col("first"))
     covered = F.explode(F.sequence("line", F.col("line") + min_lines - 1))
-    return later.select("doc_id", "version", covered.alias("line")).distinct()
+    return _later(ranked).select("doc_id", "version", covered.alias("line")).unionByName(long_copies).distinct()
 
 
-def drop_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def drop_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, long_words: int = LONG_LINE_WORDS) -> DataFrame:
     """``documents`` (doc_id, text, ...) without later copies of line runs, and with ``removed_lines`` (int).
 
     Corpus order is by doc_id, then line.  Which lines are copies is judged
     on the input, so the first occurrence of every line always stays.  A text
     that loses all its lines becomes empty; a null text stays null.
     """
-    gone = repeated_lines(documents, min_lines).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("gone"))
+    gone = repeated_lines(documents, min_lines, long_words).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list("line")).alias("gone"))
     versioned = documents.withColumn("_version", F.xxhash64("text"))
     same = versioned.doc_id.eqNullSafe(gone.doc_id) & (versioned._version == gone.version)
     # Kept lines are the stretches between neighbouring removed ones.

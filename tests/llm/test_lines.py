@@ -29,6 +29,13 @@ def test_equals_brute_force(documents, min_lines):
     assert got[0].shard == "src"
 
 
+def test_a_long_line_is_a_run_by_itself(documents):
+    passage = " ".join(f"word{i}" for i in range(50))
+    shorter = passage.removesuffix(" word49")
+    got = drop_repeated_runs(documents([f"a\n{passage}\nb\n{shorter}", f"c\n{passage}\nd", passage, f"e\n{shorter}"])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"a\n{passage}\nb\n{shorter}", "c\nd", "", f"e\n{shorter}"]
+
+
 def test_rows_of_equal_id_and_text_fare_alike(documents):
     got = drop_repeated_runs(documents(["a\nb", "a\nb", "a\nb\nc"], [1, 1, 2]), 2).orderBy("doc_id").collect()
     assert [r.text for r in got] == ["a\nb", "a\nb", "c"]
