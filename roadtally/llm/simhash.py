@@ -94,6 +94,13 @@ def document_groups(spark, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """``documents`` (doc_id, text, ...) with one row of each near-duplicate group: that of the smallest doc_id."""
-    kept = near_duplicates(documents).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
+    """``documents`` (doc_id, text, ...) with one row of each near-duplicate group: that of the smallest doc_id.
+
+    Rows of equal or no doc_id but other texts are documents of their own.
+    Between those of one group the text's hash decides.
+    """
+    key = F.struct("doc_id", F.xxhash64("text").alias("version"))
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"))
+    kept = groups.select(F.col("component_id").alias("_key")).distinct()
+    keyed = documents.withColumn("_key", key)
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

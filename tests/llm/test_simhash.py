@@ -53,5 +53,11 @@ def test_groups_of_documents(documents):
     assert sorted(r.doc_id for r in keep_one_per_group(df).collect()) == [0, 1, 4]
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(None, "one text"), (None, "quite another piece of text"), (5, "a third text here"), (5, "and now the fourth one"), (5, "a third text here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in keep_one_per_group(df).collect()) == sorted({text for _, text in rows})
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
