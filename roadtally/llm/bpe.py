@@ -7,8 +7,8 @@ piece, joins neighbouring tokens to the merge table, and contracts the
 leftmost pair of least rank, until no piece has a pair left.  Decoding joins
 token positions to the vocabulary and aggregates the bytes in order.
 
-Pieces repeat, so a task encodes each once and keeps the outcome while there
-is room.  The recursion takes time by the square of a piece's length, so the
+Pieces repeat, so a task encodes each once and keeps the outcome, for later
+tasks of its process too, while there is room.  The recursion takes time by the square of a piece's length, so the
 rare piece of over ``LONG_PIECE`` bytes is merged with a heap instead.
 """
 
@@ -34,9 +34,11 @@ from roadtally.llm.common import read_table
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_PIECE = 1000
-# Pieces that one query encodes or decodes, and the most that a task remembers before it starts anew.
+# Pieces that one query encodes or decodes, and the most that a process remembers before it starts anew.
 QUERY_PIECES = 50_000
 REMEMBERED = 400_000
+# Characters of text that are cut up at once; a longer text is cut up alone.
+SLICE_CHARACTERS = 3_000_000
 # A space inside or at the end of a longer blank stretch: the text is not cut at spaces.
 UNCUTTABLE = re.compile(r" (?<=\s\s)(?=\s|\Z)")
 
@@ -180,6 +182,27 @@ class Codec:
         return [tuple(map(b"".join, zip(*map(self.known.__getitem__, chunks)))) for chunks in cut]
 
 
+def text_slices(texts: list[str]) -> Iterator[slice]:
+    """Consecutive stretches of ``texts`` with at most ``SLICE_CHARACTERS`` characters, or one longer text."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if i > start and size + len(text) > SLICE_CHARACTERS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    yield slice(start, len(texts))
+
+
+_codecs: list[Codec] = []
+
+
+def shared_codec(ranks: dict[bytes, int]) -> Codec:
+    """This process's codec for ``ranks``, made anew only when they differ from the last ones."""
+    if not _codecs or _codecs[0].ranks != ranks:
+        _codecs[:] = [Codec(ranks)]
+    return _codecs[0]
+
+
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each row's ``doc_id``, its whole text's token ``ids`` (binary, little-endian 32-bit numbers), and ``decoded``, the bytes they stand for.
 
@@ -187,10 +210,12 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(ranks)
+        codec = shared_codec(ranks)
         for batch in batches:
-            found = codec.round_trip([t or "" for t in batch.text])
-            yield pd.DataFrame({"doc_id": batch.doc_id, "ids": [f[0] for f in found], "decoded": [f[1] for f in found]})
+            texts = [t or "" for t in batch.text]
+            for part in text_slices(texts):
+                found = codec.round_trip(texts[part])
+                yield pd.DataFrame({"doc_id": batch.doc_id.iloc[part].array, "ids": [f[0] for f in found], "decoded": [f[1] for f in found]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInPandas(encode, f"doc_id {kind}, ids binary, decoded binary")
@@ -200,7 +225,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``decoded``, the bytes that the token ids of each row of ``encoded`` (doc_id, ids) stand for."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = Codec(ranks)
+        codec = shared_codec(ranks)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "decoded": codec.decode([i or b"" for i in batch.ids])})
 

@@ -32,3 +32,10 @@ def test_documents_round_trip(documents):
 
 def test_empty_table(documents):
     assert bpe.encode_and_decode(documents([])).count() == 0
+
+
+def test_slices_cover_all_texts_in_order(monkeypatch):
+    monkeypatch.setattr(bpe, "SLICE_CHARACTERS", 5)
+    texts = ["ab", "cde", "", "f", "longer than a slice", "", "g"]
+    parts = [texts[part] for part in bpe.text_slices(texts)]
+    assert parts == [["ab", "cde", ""], ["f"], ["longer than a slice"], ["", "g"]]
