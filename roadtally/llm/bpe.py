@@ -36,9 +36,9 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_PIECE = 1000
 # Pieces that one query encodes or decodes, and the most that a process remembers before it starts anew.
 QUERY_PIECES = 50_000
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 # Characters of text that are cut up at once; a longer text is cut up alone.
-SLICE_CHARACTERS = 3_000_000
+SLICE_CHARACTERS = 6_000_000
 # A space inside or at the end of a longer blank stretch: the text is not cut at spaces.
 UNCUTTABLE = re.compile(r" (?<=\s\s)(?=\s|\Z)")
 
