@@ -10,8 +10,8 @@ interval the first suffix in corpus order is the original; the lines that the
 others share with it are later copies and go.  Where such copies overlap or
 touch, they add up to the maximal repeated run.
 
-A short line alone can recur by chance, but one of many words is a passage, so
-it counts as a run by itself.
+A line of one or two words alone can recur by chance.  One of more words, such
+as a license notice, counts as a run by itself, whatever stands around it.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from roadtally.llm.common import read_table, stored
 # Lines of the shortest repeated run that is removed.
 MIN_LINES = 2
 # Words of a line that counts as a run by itself.
-LONG_LINE_WORDS = 50
+LONG_LINE_WORDS = 3
+# Letters of scripts without spaces between words; up to four of them are taken as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"(?:[{UNSPACED}]{{1,4}}+|[^\s{UNSPACED}]++)\s*+"
 
 
 def _ranked(suffixes: DataFrame, *others: str) -> DataFrame:
@@ -50,7 +53,7 @@ def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, long_words:
     """
     lines = documents.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
     # Two hashes with different seeds make a 128-bit line id.
-    is_long = F.size(F.split("text", r"\s+")) >= long_words
+    is_long = F.col("text").rlike(rf"^\s*+(?:{WORD}){{{long_words}}}")
     ids = lines.select("doc_id", "version", "line", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"), is_long.alias("long"))
     single = _ranked(ids, "long").distinct()
     long_copies = _later(single.where("long")).select("doc_id", "version", "line")

@@ -32,10 +32,26 @@ def test_equals_brute_force(documents, min_lines):
 def test_a_long_line_is_a_run_by_itself(documents):
     passage = " ".join(f"word{i}" for i in range(50))
     shorter = passage.removesuffix(" word49")
-    got = drop_repeated_runs(documents([f"a\n{passage}\nb\n{shorter}", f"c\n{passage}\nd", passage, f"e\n{shorter}"])).orderBy("doc_id").collect()
+    texts = [f"a\n{passage}\nb\n{shorter}", f"c\n{passage}\nd", passage, f"e\n{shorter}"]
+    got = drop_repeated_runs(documents(texts), long_words=50).orderBy("doc_id").collect()
     assert [r.text for r in got] == [f"a\n{passage}\nb\n{shorter}", "c\nd", "", f"e\n{shorter}"]
 
 
+NOTICES = ["This work is licensed under the GNU General Public License, version 3.", "All rights reserved.", "本作品采用知识共享许可协议"]
+
+
+@pytest.mark.parametrize("notice", NOTICES)
+def test_a_notice_between_differing_lines_goes(documents, notice):
+    texts = [f"first {i}\n{notice}\nlast {i}" for i in range(4)]
+    got = drop_repeated_runs(documents(texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], *[f"first {i}\nlast {i}" for i in range(1, 4)]]
+
+
+def test_lines_of_one_or_two_words_stay_between_differing_lines(documents):
+    texts = [f"{i}\n  return x\n{i}{i}\n}}\n{i}{i}{i}\n版权所有" for i in range(1, 4)]
+    assert [r.text for r in drop_repeated_runs(documents(texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_rows_of_equal_id_and_text_fare_alike(documents):
     got = drop_repeated_runs(documents(["a\nb", "a\nb", "a\nb\nc"], [1, 1, 2]), 2).orderBy("doc_id").collect()
     assert [r.text for r in got] == ["a\nb", "a\nb", "c"]
