@@ -72,12 +72,13 @@ def contaminated_documents(spark, data_dir: str) -> DataFrame:
     places = hits.select(*key, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")).distinct()
     n_hit = places.groupBy(*key).agg(F.count(F.lit(1)).alias("n_hit"))
     items = hits.groupBy(*key).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    found = n_hit.join(items, key)
+    same = F.col("x.doc_id").eqNullSafe(F.col("y.doc_id")) & (F.col("x.version") == F.col("y.version"))
+    found = n_hit.alias("x").join(items.alias("y"), same).select("x.*", "y.items")
     sizes = documents.select("doc_id", F.xxhash64("text").alias("version"), F.coalesce(F.size(words(F.col("text"))), F.lit(0)).alias("n_words"))
     ids = F.coalesce("items", F.array().cast("array<string>"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
-    return sizes.join(found, key, "left").select(
-        "doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
+    return sizes.alias("x").join(found.alias("y"), same, "left").select(
+        "x.doc_id", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"), n_hit.alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from roadtally.llm.benchmark import drop_contaminated, find_passages
+from roadtally.llm.benchmark import contaminated_documents, drop_contaminated, find_passages
 
 ITEM = "One two, three four five six seven eight nine ten ELEVEN"
 
@@ -28,6 +28,13 @@ def test_only_documents_with_passages_go(spark, documents):
     assert sorted(r.doc_id for r in drop_contaminated(documents(texts), table).collect()) == [1, 2, 3, 5]
 
 
+def test_documents_without_an_id_are_reported(spark, documents, tmp_path):
+    documents([f"x {ITEM}", "ten words", ITEM, None], [None, None, 1, 2]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = {(r.doc_id, r.n_words, r.n_hit, r.n_items, r.contaminated) for r in contaminated_documents(spark, str(tmp_path)).collect()}
+    assert got == {(None, 12, 11, 1, True), (None, 2, 0, 0, False), (1, 11, 11, 1, True), (2, 0, 0, 0, False)}
+
+
 def test_empty_tables(spark, documents):
     none = spark.createDataFrame([], "item_id long, text string")
     assert drop_contaminated(documents(["a b c"]), none).count() == 1
