@@ -7,12 +7,13 @@ triggers, so a string can occur only in phrases of its own trigger, wherever
 it stands in the corpus.  Phrases form the dictionary, and the sequence of
 phrases of each document the parse.
 
-First the dictionary is ordered by trigger and phrase, and each phrase gets its
-first document in corpus order: in any later document the whole phrase is
-repeated.  A phrase's first document can still repeat parts of it from another
-phrase of the same trigger.  Only there, where such phrases differ, the suffixes
-that begin with a 50-byte string are ordered as well, and each string gets its
+First the dictionary is grouped by trigger and hash of the phrase, and each
+phrase gets its first document in corpus order: in any later document the whole
+phrase is repeated.  A phrase's first document can still repeat parts of it from
+another phrase of the same trigger.  Only there, where such phrases differ, the
+50-byte strings are grouped by their hashes as well, and each string gets its
 first document.  Long repeats thus cost little more than one entry per phrase.
+Strings of equal 64-bit hash count as equal; their bytes are not compared.
 
 Documents are packed into chunks, and only sorted hashes travel between tasks.
 An answer has one byte for each hash that a chunk has sent.
