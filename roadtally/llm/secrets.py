@@ -118,16 +118,24 @@ def train(documents: DataFrame) -> np.ndarray:
     return log_ratios(*counts)
 
 
+def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Stretches of at least ``UNBROKEN`` characters from ``start`` to ``end`` outside the sorted ``spans``."""
+    for a, b in [*spans, (end, end)]:
+        if min(a, end) - start >= UNBROKEN:
+            yield start, min(a, end)
+        start = max(start, b)
+
+
 def find_secrets(text: str | None, ratios: np.ndarray) -> list[str]:
     """``kind:start:end`` of every secret in a whole text, by start and kind; code points, end exclusive."""
     text = text or ""
     strings = list(unbroken_strings(text))
     found = known_secrets(text, strings)
     taken = sorted((start, end) for start, _, end in found)
-    for start, string in strings:
-        end = start + len(string)
-        if not any(a < end and start < b for a, b in taken) and ratios[pair_numbers(string)].mean() >= LEAST_RATIO:
-            found.append((start, 3, end))
+    for at, string in strings:
+        for start, end in uncovered(at, at + len(string), taken):
+            if ratios[pair_numbers(string[start - at : end - at])].mean() >= LEAST_RATIO:
+                found.append((start, 3, end))
     return [f"{KINDS[kind]}:{start}:{end}" for start, kind, end in sorted(found)]
 
 
