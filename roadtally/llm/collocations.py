@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,23 +32,42 @@ LEAST_COUNT, LISTED = 30, 2000
 # A phrase gives way to a longer one that has this share of its occurrences, in percent.
 CONTAINED = 80
 # Bytes of text that a task counts at once, phrases in a merged filter, and bits by which a round of merging cuts filters up.
-CHUNK_BYTES, FILTER_PHRASES, ROUND_BITS = 8 << 20, 1 << 20, 8
+CHUNK_BYTES, FILTER_PHRASES, ROUND_BITS = 16 << 20, 2 << 20, 8
 # A word, or a character that ends a piece of text.
 WORD = re.compile(rb"[.,;:!?\n-\r]|[^ \t.,;:!?\n-\r]+")
 BREAKS = [bytes([b]) for b in b".,;:!?\n\x0b\x0c\r"]
 END_OF_PIECE = re.compile(rb"[.,;:!?\n-\r]")
-FILTER = "shard long, part long, filter binary"
+COLUMNS = ["size", "shard", "part", "filter"]
+FILTER = "size int, shard long, part long, filter binary"
 
 
 class Numbering(NamedTuple):
-    """Phrases of up to ``LONGEST`` words as two halves of ``2 * bits`` bits, permuted by a Feistel network."""
+    """Phrases of ``size`` words, whose numbers have ``bits`` bits (even), as two halves that are permuted by a Feistel network."""
 
+    size: int
     bits: int
 
+    @property
+    def half(self) -> int:
+        """Bits in each half of a phrase."""
+        return self.size * self.bits // 2
+
+    def packed(self, words: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Both halves of phrases, from the numbers of their first words, second words and so on."""
+        step = np.uint64(self.bits // 2)
+        pieces = [piece for word in words for piece in (word >> step, word & np.uint64((1 << int(step)) - 1))]
+        return tuple(reduce(lambda packed, piece: packed << step | piece, part) for part in (pieces[: self.size], pieces[self.size :]))
+
+    def words(self, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        """The numbers that ``packed`` has put together."""
+        step = self.bits // 2
+        pieces = [part >> np.uint64(at * step) & np.uint64((1 << step) - 1) for part in (left, right) for at in reversed(range(self.size))]
+        return [a << np.uint64(step) | b for a, b in zip(pieces[::2], pieces[1::2])]
+
     def _mixed(self, half: np.ndarray, turn: int) -> np.ndarray:
         x = (half + np.uint64(turn + 1)) * np.uint64(0x9E3779B97F4A7C15)
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return (x ^ (x >> np.uint64(32))) & np.uint64((1 << 2 * self.bits) - 1)
+        return (x ^ (x >> np.uint64(32))) & np.uint64((1 << self.half) - 1)
 
     def permuted(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         for turn in range(4):
@@ -98,13 +118,15 @@ class QuotientFilter(NamedTuple):
 
     def packed(self, part: int, part_bits: int, half_bits: int) -> bytes:
         """How many phrases each slot holds, then all remainders and counts; ``part`` are bits that all share."""
-        slot_bits = min(max(len(self.left).bit_length() - 1, 0), half_bits - part_bits)
+        slot_bits = min(max(len(self.left).bit_length() - 3, 0), half_bits - part_bits)
         rest = half_bits - part_bits - slot_bits
         slots = (self.left >> np.uint64(rest)).astype(np.int64) - (part << slot_bits)
-        held, most = np.bincount(slots, minlength=1 << slot_bits).astype(np.uint64), int(self.count.max())
-        sizes = np.array([len(self.left), slot_bits, int(held.max()).bit_length(), most.bit_length()], "<i8")
-        remainder = self.left & np.uint64((1 << rest) - 1)
-        columns = (held, sizes[2]), (remainder, rest), (self.right, half_bits), (self.count, sizes[3])
+        held = np.bincount(slots, minlength=1 << slot_bits).astype(np.uint64)
+        sizes = np.array([len(self.left), slot_bits, int(held.max()).bit_length(), int(self.count.max()).bit_length()], "<i8")
+        remainders = [(self.left & np.uint64((1 << rest) - 1), rest), (self.right, half_bits)]
+        if rest + half_bits <= 64:
+            remainders = [(remainders[0][0] << np.uint64(half_bits) | self.right, rest + half_bits)]
+        columns = (held, sizes[2]), *remainders, (self.count, sizes[3])
         return sizes.tobytes() + b"".join(_planes(values, int(bits)) for values, bits in columns)
 
     @classmethod
@@ -112,8 +134,12 @@ class QuotientFilter(NamedTuple):
         n, slot_bits, held_bits, count_bits = np.frombuffer(data, "<i8", 4).tolist()
         rest = half_bits - part_bits - slot_bits
         held, more = _from_planes(memoryview(data)[32:], 1 << slot_bits, held_bits)
-        remainder, more = _from_planes(more, n, rest)
-        right, more = _from_planes(more, n, half_bits)
+        if rest + half_bits <= 64:
+            both, more = _from_planes(more, n, rest + half_bits)
+            remainder, right = both >> np.uint64(half_bits), both & np.uint64((1 << half_bits) - 1)
+        else:
+            remainder, more = _from_planes(more, n, rest)
+            right, more = _from_planes(more, n, half_bits)
         slot = np.repeat(np.arange(1 << slot_bits, dtype=np.uint64), held.astype(np.int64)) + np.uint64(part << slot_bits)
         return cls(slot << np.uint64(rest) | remainder, right, _from_planes(more, n, count_bits)[0])
 
@@ -151,19 +177,15 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([chunk(*item) for item in texts.items()])
 
 
-def _counted(codes: np.ndarray, numbering: Numbering) -> QuotientFilter:
-    """All phrases of two words or more in a sequence of word numbers, where 0 is no frequent word."""
-    codes = np.concatenate([codes, np.zeros(LONGEST, codes.dtype)]).astype(np.uint64)
-    shift, n = np.uint64(numbering.bits), len(codes) - LONGEST
-    pair = codes[:-1] << shift | codes[1:]
-    places = np.flatnonzero((codes[:n] > 0) & (codes[1 : n + 1] > 0))
-    lefts, rights = [pair[places]], [np.zeros(len(places), np.uint64)]
-    for size in range(3, LONGEST + 1):
+def _counted(codes: np.ndarray, bits: int) -> Iterator[tuple[int, QuotientFilter]]:
+    """The phrases of each size from two words in a sequence of word numbers, where 0 is no frequent word."""
+    codes = np.concatenate([codes, np.zeros(LONGEST, codes.dtype)])
+    places = np.flatnonzero(codes)
+    for size in range(2, LONGEST + 1):
         places = places[codes[places + size - 1] > 0]
-        lefts.append(pair[places])
-        rights.append(pair[places + 2] if size == 4 else codes[places + 2] << shift)
-    left, right = numbering.permuted(np.concatenate(lefts), np.concatenate(rights))
-    return QuotientFilter.summed(left, right, np.ones(len(left), np.uint64))
+        numbering = Numbering(size, bits)
+        halves = numbering.permuted(*numbering.packed([codes[places + i] for i in range(size)]))
+        yield size, QuotientFilter.summed(*halves, np.ones(len(places), np.uint64))
 
 
 def count_phrases(chunks: DataFrame, words: int, phrases: int, least: int, filter_phrases: int = FILTER_PHRASES) -> DataFrame:
@@ -171,14 +193,15 @@ def count_phrases(chunks: DataFrame, words: int, phrases: int, least: int, filte
 
     ``chunks`` have ``codes``, and ``numbers`` with the number of each frequent
     word (its place in the chunk in the upper half).  ``words`` is the greatest
-    number, and ``phrases`` about how many phrases there are to count.
+    number, and ``phrases`` about how many phrases of each size there are to count.
     """
-    numbering = Numbering(max(words.bit_length(), 8))
-    half, total_bits = 2 * numbering.bits, (phrases // filter_phrases).bit_length()
+    total_bits = (phrases // filter_phrases).bit_length()
+    bits = max(words.bit_length(), total_bits, 2)
+    bits += bits % 2
 
-    def rows(counted: QuotientFilter, shard: int, bits: int) -> pd.DataFrame:
-        found = [(shard, part, piece.packed(part, bits, half)) for part, piece in counted.parts(bits, half)]
-        return pd.DataFrame(found, columns=["shard", "part", "filter"])
+    def rows(counted: QuotientFilter, size: int, shard: int, part_bits: int) -> list[tuple]:
+        half = Numbering(size, bits).half
+        return [(size, shard, part, piece.packed(part, part_bits, half)) for part, piece in counted.parts(part_bits, half)]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in (r for batch in batches for r in batch.itertuples()):
@@ -186,34 +209,34 @@ def count_phrases(chunks: DataFrame, words: int, phrases: int, least: int, filte
             number = np.zeros(int(codes.max(initial=0)) + 1, np.uint64)
             if row.numbers is not None:
                 number[row.numbers >> 32] = row.numbers & 0xFFFFFFFF
-            yield rows(_counted(number[codes], numbering), row.chunk, min(ROUND_BITS, total_bits))
+            for size, counted in _counted(number[codes], bits):
+                yield pd.DataFrame(rows(counted, size, row.chunk, min(ROUND_BITS, total_bits)), columns=COLUMNS)
 
-    def merged(group: pd.DataFrame, bits: int) -> QuotientFilter:
-        filters = [QuotientFilter.unpacked(f, part, bits, half) for part, f in zip(group.part, group["filter"])]
+    def merged(group: pd.DataFrame, part_bits: int) -> QuotientFilter:
+        half = Numbering(int(group["size"][0]), bits).half
+        filters = [QuotientFilter.unpacked(f, part, part_bits, half) for part, f in zip(group.part, group["filter"])]
         return QuotientFilter.summed(*map(np.concatenate, zip(*filters)))
 
-    def merge_round(filters: DataFrame, bits: int) -> DataFrame:
-        """Merges parts of equal ``bits`` within groups of filters, and cuts them up for the next round."""
+    def merge_round(filters: DataFrame, part_bits: int) -> DataFrame:
+        """Merges parts of equal ``part_bits`` within groups of filters, and cuts them up for the next round."""
 
         def merge(group: pd.DataFrame) -> pd.DataFrame:
-            return rows(merged(group, bits), group.shard[0], min(bits + ROUND_BITS, total_bits))
+            cut = min(part_bits + ROUND_BITS, total_bits)
+            return pd.DataFrame(rows(merged(group, part_bits), int(group["size"][0]), group.shard[0], cut), columns=COLUMNS)
 
-        grouped = filters.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(1 << total_bits - bits)))
-        return grouped.groupBy("shard", "part").applyInPandas(merge, FILTER)
+        grouped = filters.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(1 << total_bits - part_bits)))
+        return grouped.groupBy("size", "shard", "part").applyInPandas(merge, FILTER)
 
     def frequent(group: pd.DataFrame) -> pd.DataFrame:
-        sums = merged(group, total_bits)
+        numbering, sums = Numbering(int(group["size"][0]), bits), merged(group, total_bits)
         kept = sums.count >= least
-        left, right = numbering.restored(sums.left[kept], sums.right[kept])
-        low, shift = np.uint64((1 << numbering.bits) - 1), np.uint64(numbering.bits)
-        ids = np.stack([left >> shift, left & low, right >> shift, right & low], axis=1).astype(np.int64)
+        ids = np.stack(numbering.words(*numbering.restored(sums.left[kept], sums.right[kept])), axis=1).astype(np.int64)
         return pd.DataFrame({"ids": pd.Series(list(ids), dtype=object), "a": sums.count[kept].astype(np.int64)})
 
     filters = chunks.select("chunk", "codes", "numbers").mapInPandas(count, FILTER)
-    for bits in range(ROUND_BITS, total_bits, ROUND_BITS):
-        filters = merge_round(filters, bits)
-    found = filters.groupBy("part").applyInPandas(frequent, "ids array<long>, a long")
-    return found.select(F.filter("ids", lambda i: i > 0).alias("ids"), "a")
+    for part_bits in range(ROUND_BITS, total_bits, ROUND_BITS):
+        filters = merge_round(filters, part_bits)
+    return filters.groupBy("size", "part").applyInPandas(frequent, "ids array<long>, a long")
 
 
 def _score(a: str, left: Column, right: Column) -> Column:
@@ -259,8 +282,8 @@ def phrase_collocations(documents: DataFrame, least: int = LEAST_COUNT, listed:
     numbers = used.join(words, ["lang", "word"]).groupBy("chunk").agg(F.collect_list(number).alias("numbers"))
     totals = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("a"), F.lit(0))).first()
 
-    # Each place of a frequent word starts a phrase of each length at most.
-    phrases = count_phrases(chunks.join(numbers, "chunk", "left"), totals[0], totals[1] * (LONGEST - 1), least, filter_phrases)
+    # Each place of a frequent word starts one phrase of each size at most.
+    phrases = count_phrases(chunks.join(numbers, "chunk", "left"), totals[0], totals[1], least, filter_phrases)
     counts = stored(phrases.unionByName(words.select(F.array("id").alias("ids"), "a")), "phrase-counts")
 
     placed = _scored(counts).select("*", F.posexplode("ids").alias("place", "id")).join(words.select("id", "lang", "word"), "id")

@@ -175,6 +175,9 @@ class PageReader(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     reader = PageReader()
     reader.feed(html)
+    # A tag or comment that the page doesn't finish shows nothing.
+    if reader.rawdata.startswith("<"):
+        reader.rawdata = ""
     reader.close()
     return reader.blocks
 

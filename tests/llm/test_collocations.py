@@ -56,15 +56,17 @@ def test_phrases_match_direct_counts(spark, filter_phrases):
     assert sorted(map(tuple, found.collect())) == sorted(direct(rows, 20, 60))
 
 
-def test_filters_are_lossless():
-    draw, numbering = np.random.default_rng(1), Numbering(13)
-    left, right = (draw.integers(0, 1 << 26, 5000, np.uint64) for _ in range(2))
-    mixed = numbering.permuted(left, right)
-    assert all((a == b).all() for a, b in zip(numbering.restored(*mixed), (left, right)))
+@pytest.mark.parametrize(("size", "bits"), [(2, 14), (3, 14), (4, 14), (4, 30)])
+def test_filters_are_lossless(size, bits):
+    draw, numbering = np.random.default_rng(1), Numbering(size, bits)
+    words = [draw.integers(0, 1 << bits, 5000, np.uint64) for _ in range(size)]
+    halves = numbering.packed(words)
+    mixed = numbering.permuted(*halves)
+    assert all((a == b).all() for a, b in zip(numbering.words(*numbering.restored(*mixed)), words))
     whole = QuotientFilter.summed(*map(np.concatenate, zip((*mixed, np.ones(5000, np.uint64)), (*mixed, np.full(5000, 300, np.uint64)))))
     assert (whole.count == 301).all()
-    for part, piece in whole.parts(5, 26):
-        again = QuotientFilter.unpacked(piece.packed(part, 5, 26), part, 5, 26)
+    for part, piece in whole.parts(5, numbering.half):
+        again = QuotientFilter.unpacked(piece.packed(part, 5, numbering.half), part, 5, numbering.half)
         assert all((a == b).all() for a, b in zip(again, piece))
 
 

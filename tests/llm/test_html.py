@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
-from roadtally.llm.html import ARTICLE, ASSUMED, article_blocks, main_text, max_flow_side, page_blocks, train
+from roadtally.llm.html import ASSUMED, FORM, MARKUP, UNKNOWN, Block, article_blocks, main_text, max_flow_side, train
 
 SCHEMA = "page_id long, url string, html string, text string"
 LONG = "This is a long sentence of the article, with enough words in it to look like ordinary prose to any reader who comes along."
@@ -55,8 +55,19 @@ def test_flow_gives_a_cheapest_labelling():
         assert cost(max_flow_side(terminals, edges)) == least
 
 
-def test_settled_blocks_do_not_change_the_labelling():
-    weights = dict.fromkeys(ASSUMED, 0.0) | {"mostly links": -3.0, "over 30 words": 3.0, "up to 3 words": -0.4}
-    blocks = page_blocks(UNMARKED)
-    assert [b.text[:4] for b, kept in zip(blocks, article_blocks(blocks, weights)) if kept] == ["This", "Yes.", "This", "This"]
-    assert all(b.markup != ARTICLE for b in blocks)
+def test_labelling_is_cheapest_over_all_blocks():
+    draw = random.Random(4)
+    weights = {f: round(draw.uniform(-3, 3), 3) for f in ASSUMED}
+    for _ in range(150):
+        blocks = [Block("x", draw.choice([UNKNOWN, UNKNOWN, FORM]), draw.randrange(3), (draw.choice(list(ASSUMED)),)) for _ in range(draw.randint(1, 9))]
+
+        def cost(labels):
+            says = [MARKUP[b.markup] + weights[b.features[0]] for b in blocks]
+            alone = sum(max(s, 0) if not kept else max(-s, 0) for s, kept in zip(says, labels))
+            cut = sum(0.5 for a, b in zip(labels, labels[1:]) if a != b)
+            for parent in range(3):
+                own = [kept for b, kept in zip(blocks, labels) if b.parent == parent]
+                cut += sum(1.5 for a, b in zip(own, own[1:]) if a != b)
+            return round(alone + cut, 6)
+
+        assert cost(article_blocks(blocks, weights)) == min(map(cost, itertools.product([False, True], repeat=len(blocks))))
