@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtally.operators import cleaning
-from roadtally.plans import audits, breakdowns, joined, layers, profiles, reports
+from roadtally.plans import audits, breakdowns, deliveries, joined, layers, patterns, profiles, reports, risks, summary
 from roadtally.session import new_work_dir, read_lines, read_raw, read_raw_tables
 from roadtally.sources import delimited
 from roadtally.sources.parquet import read_table, write_table
@@ -186,6 +186,13 @@ def death_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.death_totals_reconciliation(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
+def accident_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stored row per accident: its circumstances, vehicles, and persons by injury."""
+    columns = {"accidents": [*summary.CIRCUMSTANCES], "places": ["catr"], "vehicles": ["id_vehicule"], "persons": ["grav"]}
+    silver = {name: _clean(spark, data_dir, name, *columns[name]) for name in TABLE_ORDER}
+    return layers.write_summary(silver, new_work_dir(spark, "summary")).drop("lieu")
+
+
 def severity_by_road_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons involved, mean injury code and deaths per road-user category."""
     return breakdowns.severity_by_road_user(*_ap(spark, data_dir, "mois", "catu"))
@@ -223,6 +230,41 @@ def obstacle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.obstacle_profile(accidents, _clean(spark, data_dir, "vehicles", "obs", "obsm"), persons)
 
 
+def accident_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per square of 0.1 degree, and how far they cluster beyond chance."""
+    return patterns.accident_hotspots(_clean(spark, data_dir, "accidents", "lat", "long"))
+
+
+def unusual_department_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per department and month against those expected, unusual months marked."""
+    return patterns.unusual_department_months(_clean(spark, data_dir, "accidents", "dep", "mois"))
+
+
+def deadly_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of circumstances common among deadly accidents, and how much deadlier than average each is."""
+    accidents = _clean(spark, data_dir, "accidents", *patterns.ACCIDENT_CONDITIONS)
+    return patterns.deadly_combinations(accidents, _clean(spark, data_dir, "places", *patterns.PLACE_CONDITIONS), _clean(spark, data_dir, "persons", "grav"))
+
+
+def collision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons and deaths by the category of their own vehicle and of the other one."""
+    accidents, persons = _ap(spark, data_dir, "mois", "id_vehicule", "catu")
+    return risks.collision_matrix(accidents, _clean(spark, data_dir, "vehicles", "catv"), persons)
+
+
+def death_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Odds of death per level of weather, lighting, road and road-user category, the others held equal."""
+    accidents, persons = _ap(spark, data_dir, "atm lum", "catu")
+    return risks.death_risk_factors(accidents, _clean(spark, data_dir, "places", "catr"), persons)
+
+
+def serious_injury_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of a serious injury for everyone involved from October on, learned from the months before."""
+    accidents, persons = _ap(spark, data_dir, "mois agg lum col", "catu")
+    cases = risks.injury_cases(accidents, _clean(spark, data_dir, "places", "catr"), persons)
+    return risks.serious_injury_prediction(cases, F.col("mois") <= 9).select("Num_Acc", "id_usager", "serious", "probability")
+
+
 # ---- raw-table views and profiles ----------------------------------------
 
 
@@ -268,7 +310,7 @@ def persons_killed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_limit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned places per speed-limit value, classed as ok, not stated, implausible or missing."""
-    return profiles.speed_limit_profile(_clean(spark, data_dir, "places"))
+    return profiles.speed_limit_profile(_clean(spark, data_dir, "places", "vma"))
 
 
 def killed_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,12 +357,12 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per month of cleaned accidents and per injury code of cleaned persons."""
-    return audits.silver_partition_profile(_clean_all(spark, data_dir))
+    return audits.silver_partition_profile({"accidents": _clean(spark, data_dir, "accidents", "mois"), "persons": _clean(spark, data_dir, "persons", "grav")})
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accidents whose recorded year differs from the year of their id, per department."""
-    return audits.late_records({"accidents": _clean(spark, data_dir, "accidents")})
+    return audits.late_records({"accidents": _clean(spark, data_dir, "accidents", "an", "dep")})
 
 
 def raw_key_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +390,7 @@ def accidents_places_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vehicle_person_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle-person combination of each accident that has a place."""
-    c = _clean_all(spark, data_dir)
+    c = _road_light_tables(spark, data_dir)
     return joined.vehicle_person_combinations(c["accidents"], c["places"], c["vehicles"], c["persons"])
 
 
@@ -429,6 +471,15 @@ def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.run_all_layers(read_raw_tables(spark, data_dir), f"{root}/silver", f"{root}/gold")
 
 
+def apply_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write Silver, then take the delivered lines into it twice; rows that each run replaces, per table."""
+    root = new_work_dir(spark, "layers")
+    layers.write_silver(read_raw_tables(spark, data_dir), f"{root}/silver")
+    delivered = delimited.parse_all_kinds(read_lines(spark, data_dir))
+    runs = [deliveries.apply_delivery(delivered, f"{root}/silver", f"{root}/gold", f"run {run}").select(F.lit(run).alias("run"), "*") for run in (1, 2)]
+    return runs[0].unionByName(runs[1])
+
+
 def lines_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines to Silver to Gold in one run; rows per written dataset."""
     root = new_work_dir(spark, "layers")

@@ -2,7 +2,8 @@
 
 * Silver holds the four cleaned tables as Parquet, accidents split by month
   and persons by injury code.
-* Gold holds the five report tables.
+* Gold holds the five report tables, and the accident summary that they are
+  computed from.
 
 Every write replaces its whole target, so rerunning a job after a stop part
 way ends in the same state as one uninterrupted run.  Silver is read back with
@@ -23,10 +24,15 @@ from pyspark.sql import functions as F
 from roadtally.operators.cleaning import CLEAN_TABLES_SQL, CLEANERS
 from roadtally.plans import reports
 from roadtally.plans.audits import row_count_audit
+from roadtally.plans.summary import accident_summary, summarised_casualties
 from roadtally.sources.delimited import parse_all_kinds, read_delivered_lines
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import SPECS, TABLE_ORDER
 
+# Folder of the accident summary, beside the Gold tables that are computed from it.
+SUMMARY = "accident_summary"
+
+
 def run_together(actions: dict[str, Callable[[], None]]) -> None:
     """Submit independent Spark jobs at the same time and wait for all of them.
 
@@ -40,18 +46,25 @@ def run_together(actions: dict[str, Callable[[], None]]) -> None:
         future.result()
 
 
-def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The Gold report DataFrames computed from Silver tables, by Gold table name."""
-    a, l, v, p = (silver[n] for n in TABLE_ORDER)
+def summary_reports(summary: DataFrame) -> dict[str, DataFrame]:
+    """The Gold reports, by Gold table name, from one row per accident (``accident_summary``)."""
+    casualties = summarised_casualties(summary)
+    placed = summary.where("lieu")
+    deadly = placed.where("nb_tues > 0 AND nb_vehicules > 0").withColumnsRenamed({"nb_vehicules": "n_vehicles", "nb_tues": "n_killed"})
     return {
-        "gravite_meteo": reports.severity_by_weather(a, p),
-        "accidents_mortels": reports.fatalities_by_road_light(a, l, v, p),
-        "classement_departements": reports.department_ranking(a, p),
-        "accidents_by_department_road": reports.accidents_by_department_road(a, l),
-        "casualties_by_department_month": reports.casualties_by_department_month(a, p),
+        "gravite_meteo": reports.weather_severity(casualties),
+        "accidents_mortels": reports.road_light_deaths(deadly),
+        "classement_departements": reports.ranked_departments(casualties),
+        "accidents_by_department_road": reports.road_counts(placed),
+        "casualties_by_department_month": reports.monthly_casualties(casualties),
     }
 
 
+def gold_reports(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The Gold report DataFrames computed from Silver tables, by Gold table name."""
+    return summary_reports(accident_summary(*(silver[n] for n in TABLE_ORDER)))
+
+
 # SQL of each Gold table, by name.
 _GOLD_SQL = {
     "gravite_meteo": reports.SEVERITY_BY_WEATHER_SQL,
@@ -96,10 +109,20 @@ def build_silver(raw: dict[str, DataFrame], silver_dir: str) -> DataFrame:
     return row_count_audit(raw, read_silver(spark, silver_dir))
 
 
+def write_summary(silver: dict[str, DataFrame], path: str) -> DataFrame:
+    """Write the accident summary of Silver tables at ``path``, replacing an older one, and read it back."""
+    summary = accident_summary(*(silver[n] for n in TABLE_ORDER))
+    write_table(summary, path)
+    return read_table(summary.sparkSession, path, summary.schema)
+
+
 def build_gold(silver: dict[str, DataFrame], gold_dir: str) -> DataFrame:
-    """Write the five Gold tables from Silver; returns ``output_name, rows`` read back."""
+    """Write the five Gold tables from Silver; returns ``output_name, rows`` read back.
+
+    Persons are read once, for the accident summary; it is stored beside the reports, which read it.
+    """
     spark = next(iter(silver.values())).sparkSession
-    tables = gold_reports(silver)
+    tables = summary_reports(write_summary(silver, f"{gold_dir}/{SUMMARY}"))
     run_together({name: (lambda n=name, df=df: write_table(df, f"{gold_dir}/{n}")) for name, df in tables.items()})
     parts = [
         spark.read.parquet(f"{gold_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))

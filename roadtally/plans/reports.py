@@ -49,7 +49,12 @@ def sql_rounded_ratio(num: str, den: str) -> str:
 
 def severity_by_weather(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """Persons involved, mean injury code and persons killed per weather code."""
-    m = casualty_measures(accident_casualties(accidents, persons, "atm"), "atm")
+    return weather_severity(accident_casualties(accidents, persons, "atm"))
+
+
+def weather_severity(casualties: DataFrame) -> DataFrame:
+    """``severity_by_weather`` from persons already summarised per accident."""
+    m = casualty_measures(casualties, "atm")
     return m.select(
         "atm",
         "nb_victimes",
@@ -104,16 +109,21 @@ def fatalities_by_road_light(
     least one vehicle contribute.  The join is evaluated per accident: killed
     persons times vehicles, never the vehicle-person combinations themselves.
     """
-    killed = persons_per_accident(persons).where(F.col("n_killed") > 0).select(KEY, "n_killed")
+    killed = persons_per_accident(persons).where("n_killed > 0").select(KEY, "n_killed")
     base = (
         accidents.select(KEY, "lum")
         .join(places.select(KEY, "catr"), KEY)
         .join(vehicles_per_accident(vehicles), KEY)
         .join(killed, KEY)
     )
+    return road_light_deaths(base, per_person)
+
+
+def road_light_deaths(accidents: DataFrame, per_person: bool = False) -> DataFrame:
+    """``fatalities_by_road_light`` from accidents with a place, vehicles and deaths: ``catr, lum, n_vehicles, n_killed``."""
     weight = F.col("n_killed") if per_person else F.col("n_killed") * F.col("n_vehicles")
     return (
-        base.groupBy("catr", "lum")
+        accidents.groupBy("catr", "lum")
         .agg(F.sum(weight).cast("long").alias("nb_tues"))
         .orderBy(F.desc("nb_tues"), F.asc_nulls_first("catr"), F.asc_nulls_first("lum"))
     )
@@ -148,8 +158,13 @@ def accidents_by_department_road(
     joined = join_with_strategy(
         accidents.select(KEY, "dep"), places.select(KEY, "catr"), KEY, strategy=strategy, **kwargs
     )
+    return road_counts(joined)
+
+
+def road_counts(accidents: DataFrame) -> DataFrame:
+    """``accidents_by_department_road`` from accidents that already have their ``catr``."""
     return (
-        joined.groupBy("dep", "catr")
+        accidents.groupBy("dep", "catr")
         .agg(F.count(F.lit(1)).alias("nb"))
         .orderBy(F.desc("nb"), F.asc_nulls_first("dep"), F.asc_nulls_first("catr"))
     )
@@ -170,7 +185,12 @@ def _department_measures(accidents: DataFrame, persons: DataFrame) -> DataFrame:
 
 def department_ranking(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """Accidents with persons, deaths, rank by accidents and deaths per 100 accidents."""
-    m = _department_measures(accidents, persons).select("dep", "nb_accidents", "nb_tues")
+    return ranked_departments(accident_casualties(accidents, persons, "dep"))
+
+
+def ranked_departments(casualties: DataFrame) -> DataFrame:
+    """``department_ranking`` from persons already summarised per accident."""
+    m = casualty_measures(casualties, "dep").select("dep", "nb_accidents", "nb_tues")
     return (
         rank_desc(m, "nb_accidents")
         .withColumn("taux_mortalite", guarded_rate("nb_tues", "nb_accidents"))
@@ -269,7 +289,12 @@ FROM clean_accidents GROUP BY dep"""
 
 def casualties_by_department_month(accidents: DataFrame, persons: DataFrame) -> DataFrame:
     """Persons involved and killed per department and month."""
-    m = casualty_measures(accident_casualties(accidents, persons, "dep", "mois"), "dep", "mois")
+    return monthly_casualties(accident_casualties(accidents, persons, "dep", "mois"))
+
+
+def monthly_casualties(casualties: DataFrame) -> DataFrame:
+    """``casualties_by_department_month`` from persons already summarised per accident."""
+    m = casualty_measures(casualties, "dep", "mois")
     return m.select("dep", "mois", "nb_victimes", "nb_tues").orderBy(
         F.desc("nb_victimes"), F.asc_nulls_first("dep"), F.asc_nulls_first("mois")
     )

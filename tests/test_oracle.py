@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from roadtally.operators import cleaning
-from roadtally.plans import audits, breakdowns, jobs, joined, layers, profiles, reports
+from roadtally.plans import audits, breakdowns, jobs, joined, layers, patterns, profiles, reports, risks, summary
 from roadtally.sources import delimited
 
 CASES = {
@@ -70,6 +70,10 @@ CASES = {
     "build_gold": (jobs.build_gold, layers.GOLD_ROW_COUNTS_SQL),
     "run_all_layers": (jobs.run_all_layers, layers.LAYER_ROW_COUNTS_SQL),
     "typed_ingest": (jobs.typed_ingest, delimited.TYPED_ROW_COUNTS_SQL),
+    "accident_summary": (jobs.accident_summary, summary.ACCIDENT_SUMMARY_SQL),
+    "accident_hotspots": (jobs.accident_hotspots, patterns.ACCIDENT_HOTSPOTS_SQL),
+    "unusual_department_months": (jobs.unusual_department_months, patterns.UNUSUAL_DEPARTMENT_MONTHS_SQL),
+    "collision_matrix": (jobs.collision_matrix, risks.COLLISION_MATRIX_SQL),
     "severity_by_road_user": (jobs.severity_by_road_user, breakdowns.SEVERITY_BY_ROAD_USER_SQL),
     "late_records": (jobs.late_records, audits.LATE_RECORDS_SQL),
     "speed_limit_profile": (jobs.speed_limit_profile, profiles.SPEED_LIMIT_PROFILE_SQL),
