@@ -7,9 +7,9 @@ piece, joins neighbouring tokens to the merge table, and contracts the
 leftmost pair of least rank, until no piece has a pair left.  Decoding joins
 token positions to the vocabulary and aggregates the bytes in order.
 
-Pieces repeat, so a task encodes each once and keeps the outcome, for later
-tasks of its process too, while there is room.  The recursion takes time by the square of a piece's length, so the
-rare piece of over ``LONG_PIECE`` bytes is merged with a heap instead.
+Pieces repeat, so a task encodes each once and keeps the outcome while there is
+room.  The recursion takes time by the square of a piece's length, so the rare
+piece of over ``LONG_PIECE`` bytes is merged with a heap instead, and isn't kept.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 from collections.abc import Iterator
 
 import duckdb
@@ -34,13 +33,12 @@ from roadtally.llm.common import read_table
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 LONG_PIECE = 1000
-# Pieces that one query encodes or decodes, and the most that a process remembers before it starts anew.
+# Pieces that one query encodes or decodes.
 QUERY_PIECES = 50_000
-REMEMBERED = 600_000
+# Memory, in bytes, for pieces that a task remembers before it starts anew, and what each takes besides its characters.
+REMEMBERED_BYTES, ENTRY_BYTES = 128 << 20, 250
 # Characters of text that are cut up at once; a longer text is cut up alone.
-SLICE_CHARACTERS = 6_000_000
-# A space inside or at the end of a longer blank stretch: the text is not cut at spaces.
-UNCUTTABLE = re.compile(r" (?<=\s\s)(?=\s|\Z)")
+SLICE_CHARACTERS = 3_000_000
 
 # The rank of a pair that never merges.
 NO_PAIR = 2**31 - 1
@@ -67,11 +65,8 @@ ENCODE = f"""
     )
     SELECT tokens FROM step WHERE coalesce(least, {NO_PAIR}) = {NO_PAIR} ORDER BY piece
 """
-DECODE = """
-    SELECT string_agg(bytes, '' ORDER BY place) AS bytes
-    FROM (SELECT piece, unnest(tokens) AS id, unnest(range(len(tokens))) AS place FROM encoded) JOIN vocabulary USING (id)
-    GROUP BY piece ORDER BY piece
-"""
+# The bytes of all tokens in their order, which are then cut up at the ends of pieces.
+DECODE = "SELECT string_agg(bytes, '' ORDER BY place) AS bytes FROM encoded JOIN vocabulary USING (id)"
 
 
 def read_ranks(folder: str | None = None) -> dict[bytes, int]:
@@ -106,10 +101,10 @@ def merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class Codec:
-    """Merge table and vocabulary in a DuckDB of its own, with the tokens of chunks seen before."""
+    """Merge table and vocabulary in a DuckDB of its own, with the tokens of pieces seen before and the bytes that they decode to."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.known = ranks, {}
+        self.ranks, self.known, self.known_bytes = ranks, {}, 0
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.db = duckdb.connect(config={"threads": 1})
         splits = ((t[:i], t[i:], rank) for t, rank in ranks.items() for i in range(1, len(t)))
@@ -121,6 +116,8 @@ class Codec:
                 self.first[token[0], token[1]] = rank
         # Bytes as the characters of equal number, since only text can be aggregated.
         self._table("vocabulary", id=np.fromiter(ranks.values(), np.int32), bytes=[t.decode("latin-1") for t in ranks])
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = [len(t) for t in ranks]
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -145,41 +142,41 @@ class Codec:
         data, offsets = found.values.to_numpy().astype("<u4").tobytes(), (found.offsets.to_numpy() * 4).tolist()
         return [data[a:b] for a, b in zip(offsets, offsets[1:])]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Encodes new chunks of text, and decodes the outcome."""
-        split = [PIECE.findall(c) for c in chunks]
-        pieces = {p: p.encode() for parts in split for p in parts}
-        known = {p: np.array(merge_long(data, self.ranks), "<u4").tobytes() for p, data in pieces.items() if len(data) > LONG_PIECE}
-        short = [p for p in pieces if p not in known]
-        for at in range(0, len(short), QUERY_PIECES):
-            some = short[at : at + QUERY_PIECES]
-            known.update(zip(some, self._encode_pieces([pieces[p] for p in some])))
-        names, texts = list(known), {}
-        for at in range(0, len(names), QUERY_PIECES):
-            some = names[at : at + QUERY_PIECES]
-            texts.update(zip(some, self.decode([known[p] for p in some])))
-        for chunk, parts in zip(chunks, split):
-            self.known[chunk] = b"".join([known[p] for p in parts]), b"".join([texts[p] for p in parts])
+    def _outcomes(self, pieces: list[str]) -> dict[str, tuple[bytes, bytes]]:
+        """Token ids of each piece, and the bytes that they decode to."""
+        data = [p.encode() for p in pieces]
+        ids = {p: np.array(merge_long(d, self.ranks), "<u4").tobytes() for p, d in zip(pieces, data) if len(d) > LONG_PIECE}
+        if short := [(p, d) for p, d in zip(pieces, data) if len(d) <= LONG_PIECE]:
+            ids.update(zip([p for p, _ in short], self._encode_pieces([d for _, d in short])))
+        return dict(zip(ids, zip(ids.values(), self.decode(list(ids.values())))))
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each list of token ids (little-endian 32-bit numbers) stands for."""
-        filled = [i for i, ids in enumerate(encoded) if ids]
-        ends = pa.array(np.cumsum([0, *(len(encoded[i]) // 4 for i in filled)]).astype(np.int32))
-        ids = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)))
-        found = self._query(DECODE, "encoded", piece=np.arange(len(filled), dtype=np.int32), tokens=ids)["bytes"]
-        texts = [b""] * len(encoded)
-        for i, text in zip(filled, found.to_pylist()):
-            texts[i] = text.encode("latin-1")
-        return texts
+        ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int32)
+        if not len(ids):
+            return [b""] * len(encoded)
+        data = self._query(DECODE, "encoded", id=ids, place=np.arange(len(ids)))["bytes"][0].as_py().encode("latin-1")
+        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])[np.cumsum([0, *(len(e) // 4 for e in encoded)])].tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
 
     def round_trip(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """For each text its token ids (little-endian 32-bit numbers), and the bytes that these decode to."""
-        # No piece reaches over a space that follows other text, so texts are looked up in such chunks.
-        cut = [[t] if "\0" in t or UNCUTTABLE.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(list({c for chunks in cut for c in chunks} - self.known.keys()))
-        return [tuple(map(b"".join, zip(*map(self.known.__getitem__, chunks)))) for chunks in cut]
+        split = [PIECE.findall(t) for t in texts]
+        if self.known_bytes > REMEMBERED_BYTES:
+            self.known, self.known_bytes = {}, 0
+        new = list(set().union(*split) - self.known.keys())
+        for at in range(0, len(new), QUERY_PIECES):
+            self.known.update(self._outcomes(new[at : at + QUERY_PIECES]))
+        found = []
+        for pieces in split:
+            outcomes = list(map(self.known.__getitem__, pieces))
+            found.append((b"".join([ids for ids, _ in outcomes]), b"".join([data for _, data in outcomes])))
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del self.known[piece]
+            else:
+                self.known_bytes += ENTRY_BYTES + 6 * len(piece)
+        return found
 
 
 def text_slices(texts: list[str]) -> Iterator[slice]:
@@ -193,16 +190,6 @@ def text_slices(texts: list[str]) -> Iterator[slice]:
     yield slice(start, len(texts))
 
 
-_codecs: list[Codec] = []
-
-
-def shared_codec(ranks: dict[bytes, int]) -> Codec:
-    """This process's codec for ``ranks``, made anew only when they differ from the last ones."""
-    if not _codecs or _codecs[0].ranks != ranks:
-        _codecs[:] = [Codec(ranks)]
-    return _codecs[0]
-
-
 def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Each row's ``doc_id``, its whole text's token ``ids`` (binary, little-endian 32-bit numbers), and ``decoded``, the bytes they stand for.
 
@@ -210,7 +197,7 @@ def encode_documents(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = shared_codec(ranks)
+        codec = Codec(ranks)
         for batch in batches:
             texts = [t or "" for t in batch.text]
             for part in text_slices(texts):
@@ -225,7 +212,7 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``decoded``, the bytes that the token ids of each row of ``encoded`` (doc_id, ids) stand for."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = shared_codec(ranks)
+        codec = Codec(ranks)
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch.doc_id, "decoded": codec.decode([i or b"" for i in batch.ids])})
 
