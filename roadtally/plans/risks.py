@@ -23,7 +23,7 @@ PENALTY = 0.0001
 MISSING = "missing"
 # What predictions of serious injury rest on, from the most telling down, and the cases that each step is smoothed with.
 INJURY_FACTORS = ("catu", "catr", "agg", "lum", "col")
-SMOOTHING = 50.0
+SMOOTHING = 200.0
 
 
 def _measures(persons: Column | None = None, killed: Column | None = None) -> list[Column]:

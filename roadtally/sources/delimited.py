@@ -74,16 +74,23 @@ def parse_all_kinds(lines: DataFrame) -> dict[str, DataFrame]:
 def read_delivered_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of delivered files as ``file_name, line_no, line``; ``line_no`` is 1 for a file's header, else 2.
 
-    Large files are read in parallel blocks.  A header is the first line of
-    its file's first block; it holds column names, which no data line repeats.
+    Large files are read in parallel blocks, and a header is the first line of
+    its file's first block.  Lines that repeat it are data.  They can't be told
+    apart, so all are taken out, counted, and put back but for one.
     """
     lines = spark.read.text(paths).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("at"),
+        F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"),
     )
-    headers = lines.where("block = 0").groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    first = lines.where("block = 0").withColumn("at", F.monotonically_increasing_id())
+    headers = first.groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    marked = lines.join(headers, "path", "left")
     is_header = F.col("line").eqNullSafe(F.col("header"))
-    return lines.join(headers, "path", "left").select("file_name", F.when(is_header, 1).otherwise(2).alias("line_no"), "line")
+    data = marked.where(~is_header).select("file_name", F.lit(2).alias("line_no"), "line")
+    repeats = marked.where(is_header).groupBy("path", "file_name", "line").agg(F.count(F.lit(1)).alias("n"))
+    return data.unionByName(repeats.select("file_name", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("i"), "line").select(
+        "file_name", F.when(F.col("i") == 1, 1).otherwise(2).alias("line_no"), "line"
+    ))
 
 
 def read_delimited_files(spark: SparkSession, paths: str | list[str], spec: TableSpec) -> DataFrame:

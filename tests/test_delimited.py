@@ -166,3 +166,13 @@ def test_delivered_files_give_the_same_layers_as_lines(spark, sf0001, scratch):
     want = {(r.layer, r.dataset): r.rows for r in layers.lines_to_gold(lines, f"{scratch}/s2", f"{scratch}/g2").collect()}
     assert {k: v for k, v in got.items() if k[0] != "raw"} == want
     assert sum(v for k, v in got.items() if k[0] == "raw") == lines.where("line_no > 1").count()
+
+
+def test_only_the_first_line_is_a_header(spark, scratch):
+    """A delivery that repeats its header, and one that starts with an empty line; made up for the test."""
+    files = {"lieux-a.csv": ['"Num_Acc";"catr"', '"1";"3"', '"Num_Acc";"catr"', "", '"Num_Acc";"catr"'], "lieux-b.csv": ["", '"2";"4"', "", ""], "lieux-c.csv": []}
+    for name, texts in files.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8") as file:
+            file.writelines(t + "\n" for t in texts)
+    got = Counter((r.Num_Acc, r.catr) for r in read_delimited_files(spark, scratch, SPECS["places"]).collect())
+    assert got == {("1", 3): 1, ("Num_Acc", None): 2, (None, None): 3, ("2", 4): 1}
