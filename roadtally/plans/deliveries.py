@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadtally.operators.aggregates import KEY
 from roadtally.operators.cleaning import CLEANERS
-from roadtally.plans.layers import build_gold, read_silver, run_together
+from roadtally.plans.layers import SUMMARY, build_gold, read_silver, run_together
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import ACCIDENTS, KILLED, SPECS, TABLE_ORDER
 
@@ -58,7 +58,7 @@ def apply_delivery(delivered: dict[str, DataFrame], silver_dir: str, gold_dir: s
     if unfinished != name:
         changes = _stage(delivered, silver_dir, name)
         _finish_copy(spark, silver_dir)
-    build_gold(read_silver(spark, silver_dir), gold_dir)
+    build_gold(read_silver(spark, silver_dir), gold_dir, f"{silver_dir}/{SUMMARY}")
     return spark.createDataFrame(changes, CHANGES)
 
 

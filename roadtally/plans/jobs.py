@@ -462,7 +462,7 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write Silver, then the five Gold report tables from it; rows per Gold table."""
     silver_dir = new_work_dir(spark, "silver")
     layers.write_silver(read_raw_tables(spark, data_dir), silver_dir)
-    return layers.build_gold(layers.read_silver(spark, silver_dir), new_work_dir(spark, "gold"))
+    return layers.build_gold(layers.read_silver(spark, silver_dir), new_work_dir(spark, "gold"), f"{silver_dir}/{layers.SUMMARY}")
 
 
 def run_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 * Silver holds the four cleaned tables as Parquet, accidents split by month
   and persons by injury code.
-* Gold holds the five report tables, and the accident summary that they are
-  computed from.
+* The accident summary, one row per accident, is stored with them.
+* Gold holds the five report tables, which are computed from the summary.
 
 Every write replaces its whole target, so rerunning a job after a stop part
 way ends in the same state as one uninterrupted run.  Silver is read back with
@@ -25,11 +25,12 @@ from roadtally.operators.cleaning import CLEAN_TABLES_SQL, CLEANERS
 from roadtally.plans import reports
 from roadtally.plans.audits import row_count_audit
 from roadtally.plans.summary import accident_summary, summarised_casualties
+from roadtally.session import new_work_dir
 from roadtally.sources.delimited import parse_all_kinds, read_delivered_lines
 from roadtally.sources.parquet import read_table, write_table
 from roadtally.tables import SPECS, TABLE_ORDER
 
-# Folder of the accident summary, beside the Gold tables that are computed from it.
+# Folder of the accident summary among the Silver tables; Gold is computed from it.
 SUMMARY = "accident_summary"
 
 
@@ -116,13 +117,14 @@ def write_summary(silver: dict[str, DataFrame], path: str) -> DataFrame:
     return read_table(summary.sparkSession, path, summary.schema)
 
 
-def build_gold(silver: dict[str, DataFrame], gold_dir: str) -> DataFrame:
+def build_gold(silver: dict[str, DataFrame], gold_dir: str, summary_path: str | None = None) -> DataFrame:
     """Write the five Gold tables from Silver; returns ``output_name, rows`` read back.
 
-    Persons are read once, for the accident summary; it is stored beside the reports, which read it.
+    Persons are read once, for the accident summary.  It is stored at
+    ``summary_path``, or else in the session's work folder, and the reports read it.
     """
     spark = next(iter(silver.values())).sparkSession
-    tables = summary_reports(write_summary(silver, f"{gold_dir}/{SUMMARY}"))
+    tables = summary_reports(write_summary(silver, summary_path or new_work_dir(spark, "summary")))
     run_together({name: (lambda n=name, df=df: write_table(df, f"{gold_dir}/{n}")) for name, df in tables.items()})
     parts = [
         spark.read.parquet(f"{gold_dir}/{name}").agg(F.count(F.lit(1)).alias("rows"))
@@ -142,7 +144,7 @@ def run_all_layers(raw: dict[str, DataFrame], silver_dir: str, gold_dir: str) ->
     """Raw tables to Silver to Gold; one row per written dataset: ``layer, dataset, rows``."""
     silver_counts = build_silver(raw, silver_dir)
     spark = next(iter(raw.values())).sparkSession
-    gold_counts = build_gold(read_silver(spark, silver_dir), gold_dir)
+    gold_counts = build_gold(read_silver(spark, silver_dir), gold_dir, f"{silver_dir}/{SUMMARY}")
     return _layer_summary(silver_counts, gold_counts)
 
 
@@ -159,6 +161,6 @@ def lines_to_gold(lines: DataFrame, silver_dir: str, gold_dir: str) -> DataFrame
 def delivered_files_to_gold(spark: SparkSession, folder: str, silver_dir: str, gold_dir: str) -> DataFrame:
     """A folder of delivered files to Silver to Gold; rows read, kept and written: ``layer, dataset, rows``."""
     silver_counts = build_silver(parse_all_kinds(read_delivered_lines(spark, folder)), silver_dir)
-    gold_counts = build_gold(read_silver(spark, silver_dir), gold_dir)
+    gold_counts = build_gold(read_silver(spark, silver_dir), gold_dir, f"{silver_dir}/{SUMMARY}")
     raw = silver_counts.select(F.lit("raw").alias("layer"), F.col("table_name").alias("dataset"), F.col("raw_rows").alias("rows"))
     return raw.unionByName(_layer_summary(silver_counts, gold_counts))
