@@ -6,10 +6,11 @@ decomposition of the whole set) carry most of their length.  The first few
 coordinates give a partial sum; by Cauchy-Schwarz the rest can add no more
 than the product of the remaining lengths.  A block's vectors are taken in
 order of length, and the exact product is computed only where that bound
-reaches the query's best scores so far.  The longest block is searched first,
-and its scores bound the search of all others.
+reaches the query's best scores so far.
 
-Queries are packed into blocks too, and each meets every vector block once.
+The block of the longest vectors is searched first, for all queries.  A query's
+scores there tell how long a vector must be to do better, so queries are put in
+order of that length, packed, and sent only to blocks that hold such vectors.
 Components are whole numbers: ``floor(SCALE * x)``.
 """
 
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roadtally.llm.common import read_table, stored
@@ -30,19 +31,25 @@ TOP = 10
 BLOCK, STEP = 4096, 256
 # Coordinates of the partial sums.
 HEAD = 16
+# Queries that meet a vector block in one task, about.
+GROUP = 1 << 14
+# Blocks are told apart by length in so many steps at most.
+LENGTH_STEPS = 1000
 # Products up to this are exact in double precision.
 EXACT = 2.0**53
-BLOCK_SCHEMA = "lane int, ids binary, vectors binary, width int"
+BLOCK_SCHEMA = "lane int, longest double, ids binary, vectors binary"
+QUERY_SCHEMA = "group int, reach int, query_ids binary, queries binary, floors binary"
+FOUND_SCHEMA = "query_id long, vec_id long, score long"
 
 
 def whole_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``whole`` (scaled components, rounded down) and ``norm`` of the usable rows.
 
-    Vectors that are null or hold null, NaN or infinite components take no part.
+    Rows without an id, and vectors that are null or hold null, NaN or infinite components, take no part.
     """
     x = F.transform("embedding", lambda v: v.cast("double"))
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    whole = vectors.where(F.col("embedding").isNotNull()).where(finite).select("vec_id", F.transform(x, lambda v: F.floor(v * SCALE).cast("double")).alias("whole"))
+    whole = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(finite).select("vec_id", F.transform(x, lambda v: F.floor(v * SCALE).cast("double")).alias("whole"))
     return whole.withColumn("norm", F.sqrt(F.aggregate("whole", F.lit(0.0), lambda s, v: s + v * v)))
 
 
@@ -83,8 +90,8 @@ def _packed(width: int, lanes: int):
             for at in range(0, len(batch), BLOCK):
                 rows = batch.iloc[at : at + BLOCK]
                 yield pd.DataFrame({
-                    "lane": [int(rows.part.iloc[0]) % lanes], "ids": [rows.vec_id.to_numpy("<i8").tobytes()],
-                    "vectors": [_matrix(rows.whole, width).tobytes()], "width": [width],
+                    "lane": [int(rows.part.iloc[0]) % lanes], "longest": [rows.norm.max()],
+                    "ids": [rows.vec_id.to_numpy("<i8").tobytes()], "vectors": [_matrix(rows.whole, width).tobytes()],
                 })
 
     return pack
@@ -126,18 +133,54 @@ def search_block(
     return found.groupby("query_id").head(TOP)
 
 
-def _search(pairs: DataFrame, axes: np.ndarray) -> DataFrame:
+def _search_one(queries: DataFrame, block: Row, width: int, axes: np.ndarray) -> DataFrame:
+    """The best scores of each query within one block."""
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, vectors = np.frombuffer(block.ids, "<i8"), np.frombuffer(block.vectors).reshape(-1, width)
         for batch in batches:
-            for row in batch.itertuples():
-                read = lambda data: np.frombuffer(data).reshape(-1, row.width)
-                yield search_block(
-                    np.frombuffer(row.query_ids, "<i8"), read(row.queries), np.frombuffer(row.floors), np.frombuffer(row.ids, "<i8"), read(row.vectors), axes
-                )
+            for at in range(0, len(batch), STEP):
+                part = batch.iloc[at : at + STEP]
+                floors = np.full(len(part), -np.inf)
+                yield search_block(part.vec_id.to_numpy("<i8"), _matrix(part.whole, width), floors, ids, vectors, axes)
 
-    found = pairs.mapInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP)
+    return queries.select("vec_id", "whole").mapInPandas(search, FOUND_SCHEMA)
+
+
+def _search_pairs(pairs: DataFrame, width: int, axes: np.ndarray) -> DataFrame:
+    """Scores that may be among the best, from rows that hold some queries and a block each."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (r for batch in batches for r in batch.itertuples()):
+            queries, vectors = (np.frombuffer(data).reshape(-1, width) for data in (row.queries, row.vectors))
+            yield search_block(np.frombuffer(row.query_ids, "<i8"), queries, np.frombuffer(row.floors), np.frombuffer(row.ids, "<i8"), vectors, axes)
+
+    return pairs.mapInPandas(search, FOUND_SCHEMA)
+
+
+def _packed_queries(queries: DataFrame, blocks: DataFrame, lanes: int, width: int, groups: int) -> DataFrame:
+    """``queries`` (vec_id, whole, norm, floor) packed, with ``reach``: lanes from there on hold no vector long enough."""
+    step = -(-lanes // LENGTH_STEPS)
+    lengths = np.full(-(-lanes // step), -1.0)
+    for at, longest in blocks.groupBy(F.expr(f"lane div {step}")).agg(F.max("longest")).collect():
+        lengths[at] = longest
+    lengths = np.maximum.accumulate(lengths[::-1])[::-1]
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), STEP):
+                part = batch.iloc[at : at + STEP]
+                yield pd.DataFrame({
+                    "group": [int(part.part.iloc[0]) % groups],
+                    "reach": [min(lanes, step * int((lengths >= part.least.min()).sum()))],
+                    "query_ids": [part.vec_id.to_numpy("<i8").tobytes()], "queries": [_matrix(part.whole, width).tobytes()],
+                    "floors": [part.floor.to_numpy("<f8").tobytes()],
+                })
+
+    # A little less than the length needed, as lengths are rounded.
+    least = F.when(F.col("floor") > 0, F.col("floor") / F.col("norm") * (1 - 1e-9)).otherwise(0.0)
+    ordered = queries.withColumn("least", least).repartitionByRange(groups, "least", "vec_id").sortWithinPartitions("least", "vec_id")
+    return ordered.withColumn("part", F.spark_partition_id()).mapInPandas(pack, QUERY_SCHEMA)
 
 
 def top_products(vectors: DataFrame, queries: DataFrame) -> DataFrame:
@@ -145,39 +188,34 @@ def top_products(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
     Returns query_id, rank (int, from 1), vec_id and score (long); ties go to
     the smaller vec_id, and a row with the query's own id is no candidate.
-    Shorter vectors count as ending in zeros.
+    Shorter vectors count as ending in zeros.  Of query rows that share an id
+    the one with the least vector counts; repeated rows of ``vectors`` are
+    candidates each.
     """
-    whole, asked = stored(whole_vectors(vectors), "vectors"), whole_vectors(queries)
+    whole = stored(whole_vectors(vectors), "vectors")
+    asked = stored(whole_vectors(queries).groupBy("vec_id").agg(F.min(F.struct("whole", "norm")).alias("v")).select("vec_id", "v.*"), "queries")
     count, width = whole.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("whole")), F.lit(0))).first()
-    width = max(width, HEAD + 1)
+    width = max(width, asked.agg(F.max(F.size("whole"))).first()[0] or 0, HEAD + 1)
     axes, lanes = rotation(whole, width), -(-count // BLOCK) or 1
     ordered = whole.repartitionByRange(lanes, F.desc("norm"), "vec_id").sortWithinPartitions(F.desc("norm"), "vec_id")
-    blocks = stored(ordered.withColumn("part", F.spark_partition_id()).mapInPandas(_packed(width, lanes), BLOCK_SCHEMA), "vector-blocks")
-
-    def query_blocks(rows: DataFrame, of_lanes) -> DataFrame:
-        def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for at in range(0, len(batch), STEP):
-                    part = batch.iloc[at : at + STEP]
-                    yield pd.DataFrame({
-                        "query_ids": [part.vec_id.to_numpy("<i8").tobytes()], "queries": [_matrix(part.whole, width).tobytes()],
-                        "floors": [part.floor.to_numpy("<f8").tobytes()],
-                    })
-
-        packed = rows.select("vec_id", "whole", "floor").mapInPandas(pack, "query_ids binary, queries binary, floors binary")
-        return packed.withColumn("lane", F.explode(of_lanes))
-
-    gathered = stored(asked.coalesce(max(1, lanes // 4)), "queries")
-    first = query_blocks(gathered.withColumn("floor", F.lit(float("-inf"))), F.array(F.lit(0)))
-    longest = stored(_search(blocks.where("lane = 0").join(first, "lane"), axes), "top-longest")
-    floors = longest.where(F.col("rank") == TOP).select(F.col("query_id").alias("vec_id"), F.col("score").cast("double").alias("floor"))
-    bounded = gathered.join(floors, "vec_id", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
-    if lanes == 1:
-        return longest.select("query_id", "rank", "vec_id", "score")
-    others = _search(blocks.where("lane > 0").join(query_blocks(bounded, F.sequence(F.lit(1), F.lit(lanes - 1))), "lane"), axes)
+    packed = ordered.withColumn("part", F.spark_partition_id()).mapInPandas(_packed(width, lanes), BLOCK_SCHEMA)
+    blocks = stored(packed.withColumn("block", F.monotonically_increasing_id()), "vector-blocks")
+
+    longest = blocks.select("longest", "block").orderBy(F.desc("longest"), "block").first()
+    if longest is None:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    is_longest = F.col("block") == longest.block
+    near = stored(_search_one(asked, blocks.where(is_longest).first(), width, axes), "top-longest")
+    full = near.groupBy(F.col("query_id").alias("vec_id")).agg(F.count(F.lit(1)).alias("n"), F.min("score").cast("double").alias("floor"))
+    bounded = asked.join(full.where(F.col("n") == TOP).drop("n"), "vec_id", "left").fillna(float("-inf"), "floor")
+
+    groups = -(-asked.count() // GROUP) or 1
+    sent = _packed_queries(bounded, blocks, lanes, width, groups).where("reach > 0")
+    sent = sent.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+    spread = blocks.where(~is_longest).withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    found = near.unionByName(_search_pairs(spread.join(sent, ["lane", "group"]), width, axes))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    both = longest.drop("rank").unionByName(others.drop("rank")).withColumn("rank", F.row_number().over(order))
-    return both.where(F.col("rank") <= TOP).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP).select("query_id", "rank", "vec_id", "score")
 
 
 def similar_vectors(spark, data_dir: str) -> DataFrame:
