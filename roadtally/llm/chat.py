@@ -36,25 +36,28 @@ def unescaped(text: Column) -> Column:
 
 
 def _numbered(turns: DataFrame) -> DataFrame:
-    """Turns with ``idx`` from 1, ``end`` (tokens up to and with the turn), ``longs`` and ``last`` (turns in all).
+    """Turns with ``idx`` from 1, ``end`` (tokens up to and with the turn), ``longs``, ``last`` (turns in all) and ``most``.
+
+    ``most`` is the number of tokens of the conversation's longest turn that is not ``long``.
 
     Each stretch of a conversation is summed by itself and then shifted by
     the sums of the stretches before it, so a very long conversation is
     spread over many tasks.
     """
     sums = turns.groupBy("conv", "stretch").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"), F.sum("long").alias("l")
+        F.count(F.lit(1)).alias("n"), F.sum("tokens").alias("t"), F.sum("long").alias("l"),
+        F.max(F.when(F.col("long") == 0, F.col("tokens"))).alias("m"),
     )
     whole = Window.partitionBy("conv")
     earlier = whole.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     shifts = sums.select(
-        "conv", "stretch", F.sum("n").over(whole).alias("last"),
+        "conv", "stretch", F.sum("n").over(whole).alias("last"), F.coalesce(F.max("m").over(whole), F.lit(0)).alias("most"),
         *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}0") for c in "ntl"],
     )
     order = Window.partitionBy("conv", "stretch").orderBy("turn", "role", "text")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     return turns.join(shifts, ["conv", "stretch"]).select(
-        "conv", "role", "text", "tokens", "long", "half", "last",
+        "conv", "role", "text", "tokens", "long", "room", "last", "most",
         (F.row_number().over(order) + F.col("n0")).alias("idx"),
         (F.sum("tokens").over(upto) + F.col("t0")).alias("end"),
         (F.sum("long").over(upto) + F.col("l0")).alias("longs"),
@@ -88,12 +91,13 @@ def format_windows(
         "conv", F.when(F.col("first.role") == "system", F.col("first.text")).alias("system"),
         F.when(F.col("first.role") == "system", F.col("first.tokens")).otherwise(0).alias("system_tokens"),
     )
-    half = F.greatest(F.floor((F.lit(window_tokens - history_tokens) - F.col("system_tokens")) / 2), F.lit(1))
-    sized = turns.join(heads.select("conv", "system_tokens"), "conv").withColumn("half", half)
-    numbered = _numbered(sized.withColumn("long", (F.col("tokens") > F.col("half")).cast("long")))
+    room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("system_tokens"), F.lit(2))
+    sized = turns.join(heads.select("conv", "system_tokens"), "conv").withColumn("room", room)
+    numbered = _numbered(sized.withColumn("long", (F.col("tokens") > F.col("room") / 2).cast("long")))
 
-    # Turns of at most half the room that end in the same half fit the room together.
-    cut = F.struct("longs", "long", F.when(F.col("long") == 0, F.ceil(F.col("end") / F.col("half"))).alias("part"))
+    # Turns that begin within a stretch of tokens exceed it by less than the longest turn, so they fit the room together.
+    part = F.floor((F.col("end") - F.col("tokens")) / (F.col("room") - F.col("most")))
+    cut = F.struct("longs", "long", F.when(F.col("long") == 0, part).alias("part"))
     window = Window.partitionBy("conv", "cut")
     placed = numbered.withColumn("cut", cut).select(
         "conv", "idx", "role", "text", "last", F.min("idx").over(window).alias("own"), F.max("idx").over(window).alias("to"),

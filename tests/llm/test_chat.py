@@ -46,5 +46,14 @@ def test_windows_keep_turns_budget_and_mask(spark):
         assert (digests[conv].loss_chars, digests[conv].loss_sha256) == (len(learned), sha(learned))
 
 
+def test_windows_use_most_of_their_budget(spark):
+    turns = [(1, i, "assistant" if i % 2 else "user", " ".join(["w"] * (i * 7 % 90)), None) for i in range(900)]
+    windows = format_windows(spark.createDataFrame(turns, SCHEMA), window_tokens=1024, history_tokens=128)
+    read = windows.select("window", "repeated_turns", parsed_turns(F.col("formatted")).alias("turns")).orderBy("window").collect()
+    sizes = [sum(len(t.text.split()) + 4 for t in r.turns) for r in read]
+    assert max(sizes) <= 1024
+    assert min(sizes[:-1]) >= 1024 - 128 - 2 * 94
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_windows(spark.createDataFrame([], SCHEMA))).count() == 0
