@@ -48,8 +48,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     windows = stored(benchmark_windows(benchmark), "benchmark-windows")
     lengths = [r[0] for r in windows.select(F.size("window")).distinct().collect()]
-    if windows.count() <= BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
+    few = windows.count() <= BROADCAST_WINDOWS
     read = documents.select(
         "doc_id", F.xxhash64("text").alias("version"), words(F.col("text")).alias("words"), F.monotonically_increasing_id().alias("row")
     )
@@ -58,9 +57,14 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     keys = [F.struct(F.lit(n).alias("length"), _key("words", F.col("start"), n).alias("key")) for n in lengths or [WINDOW_WORDS]]
     placed = placed.withColumn("at", F.explode(F.array(*keys)) if len(keys) > 1 else keys[0]).select("*", "at.length", F.col("at.key").alias("_key"))
     # A window of another length can share the key.
-    whole = (F.size("window") == F.col("length")) & (F.slice("words", F.col("start") + 1, F.col("length")) == F.col("window"))
-    same = (F.col("_key") == F.col("key")) & whole
-    hits = placed.join(windows, same)
+    passage = F.slice("words", F.col("start") + 1, F.col("length"))
+    same = (F.col("_key") == F.col("key")) & (F.size("window") == F.col("length"))
+    if few:
+        hits = placed.join(F.broadcast(windows), same & (passage == F.col("window")))
+    else:
+        # Only the words of the passage travel, not those of the whole document.
+        passages = placed.select("doc_id", "version", "start", "length", "_key", passage.alias("passage"))
+        hits = passages.join(windows, same & (F.col("passage") == F.col("window")))
     return stored(hits.select("doc_id", "version", "item_id", "start", "length"), "benchmark-hits")
 
 

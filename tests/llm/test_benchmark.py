@@ -2,12 +2,17 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
+from roadtally.llm import benchmark
 from roadtally.llm.benchmark import contaminated_documents, drop_contaminated, find_passages
 
 ITEM = "One two, three four five six seven eight nine ten ELEVEN"
 
 
-def test_equals_brute_force(spark, documents):
+@pytest.mark.parametrize("few", [0, benchmark.BROADCAST_WINDOWS])
+def test_equals_brute_force(spark, documents, monkeypatch, few):
+    monkeypatch.setattr(benchmark, "BROADCAST_WINDOWS", few)
     rng = random.Random(1)
     draw = lambda n: [rng.choice("ab") for _ in range(n)]
     items = [draw(n) for n in (12, 11, 10, 5, 3, 0)]
