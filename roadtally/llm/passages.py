@@ -39,6 +39,8 @@ PHRASE = 48
 CHUNK_BYTES, BUCKET_BYTES = 1 << 21, 1 << 24
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 REPEATED, DISPUTED = 1, 2
+# Stands for a missing doc_id: greater than all others.
+NO_ID = 2**63 - 1
 ENTRIES = "chunk long, bucket long, triggers binary, values binary, owners binary"
 
 
@@ -199,9 +201,9 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     Returns doc_id, n_bytes, n_removed, n_spans (maximal removed stretches)
     and kept (binary; a cut can fall inside a character).  Strings are judged
     on the input.  A null text is empty.  Rows of equal doc_id do not affect
-    each other.
+    each other.  Rows without one come after all others, and count as equal.
     """
-    packed = documents.select("doc_id", "text").mapInPandas(_packed, "ids binary, ends binary, data binary, size long")
+    packed = documents.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text").mapInPandas(_packed, "ids binary, ends binary, data binary, size long")
     chunks = stored(packed.withColumn("chunk", F.monotonically_increasing_id()), "text-chunks")
     total = chunks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     buckets = max(1, -(-total // BUCKET_BYTES))
@@ -228,7 +230,8 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
 
     first = chunks.join(answers(chunks.mapInPandas(phrases, ENTRIES), "phrases"), "chunk", "left")
     both = first.join(answers(first.mapInPandas(disputed, ENTRIES), "strings"), "chunk", "left")
-    return both.mapInPandas(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    cleaned = both.mapInPandas(kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def deduplicated_passages(spark, data_dir: str) -> DataFrame:

@@ -35,5 +35,11 @@ def test_rows_of_equal_id_do_not_affect_each_other(documents):
     assert sorted(r.n_removed for r in got) == [0, 0, len(text)]
 
 
+def test_rows_without_an_id_come_last(documents):
+    text = "some words that go on for more than fifty bytes, and then some"
+    got = passages.drop_repeated_passages(documents([text, text + "!", text[1:]], [None, 7, None])).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, len(text) - 1), (0, len(text)), (7, 0)]
+
+
 def test_empty_table(documents):
     assert passages.drop_repeated_passages(documents([])).count() == 0
