@@ -52,7 +52,7 @@ def _mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _planes(values: np.ndarray) -> bytes:
     """Numbers byte by byte, all lowest bytes first, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
 def _from_planes(data: bytes, kind: type) -> np.ndarray:
@@ -60,15 +60,19 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
 
 
 class Entries:
-    """Distinct hashes of a chunk, by bucket and value, each with the smallest doc_id that has it here."""
+    """Distinct hashes of a chunk, by bucket and value, each with the smallest doc_id that has it here.
 
-    def __init__(self, triggers: np.ndarray, values: np.ndarray, owners: np.ndarray, buckets: int):
-        bucket = ((triggers >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+    Hashes of phrases meet by their triggers, those of strings by themselves.
+    """
+
+    def __init__(self, values: np.ndarray, owners: np.ndarray, buckets: int, triggers: np.ndarray | None = None):
+        bucket = (((values if triggers is None else triggers) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((owners, values, bucket))
         new = np.ones(len(order), bool)
         new[1:] = (np.diff(bucket[order]) != 0) | (values[order][1:] != values[order][:-1])
         first = order[new]
-        self.bucket, self.triggers, self.values, self.owners = bucket[first], triggers[first].astype(np.uint32), values[first], owners[first]
+        self.bucket, self.values, self.owners = bucket[first], values[first], owners[first]
+        self.triggers = np.empty(0, np.uint32) if triggers is None else triggers[first].astype(np.uint32)
         self.of = np.empty(len(order), np.int64)
         self.of[order] = np.cumsum(new) - 1
 
@@ -82,13 +86,17 @@ class Entries:
 
 
 def settle(rows: pd.DataFrame) -> pd.DataFrame:
-    """Marks each hash of one bucket REPEATED if a smaller doc_id has it, else DISPUTED if its trigger has others too."""
+    """Marks each hash of one bucket REPEATED if a smaller doc_id has it, else DISPUTED if its trigger has others too.
+
+    Hashes without triggers are never disputed.
+    """
     triggers, values, owners = (
         np.concatenate([_from_planes(d, kind) for d in rows[c]]) for c, kind in (("triggers", np.uint32), ("values", np.uint64), ("owners", np.int64))
     )
-    order = np.lexsort((owners, values, triggers))
-    t, v, o = triggers[order], values[order], owners[order]
-    new_t = np.diff(t, prepend=t[:1] + np.uint32(1)) != 0
+    order = np.lexsort((owners, values, triggers) if len(triggers) else (owners, values))
+    v, o = values[order], owners[order]
+    t = triggers[order] if len(triggers) else v
+    new_t = np.concatenate([[True], t[1:] != t[:-1]])
     new_v = new_t | np.concatenate([[True], v[1:] != v[:-1]])
     least = o[np.flatnonzero(new_v)][np.cumsum(new_v) - 1]
     # Phrases of one trigger are disputed if their first documents differ.
@@ -128,7 +136,7 @@ class Chunk:
         self.start, self.count = places[starts], np.diff(starts, append=len(places))
         self.owner = self.ids[self.doc[self.start]]
         whole = _mixed(self.strings(self.start), self.strings(self.start + self.count - 1) + self.count.astype(np.uint64))
-        self.phrases = Entries(trigger[starts], whole, self.owner, buckets)
+        self.phrases = Entries(whole, self.owner, buckets, trigger[starts])
 
     def strings(self, places: np.ndarray) -> np.ndarray:
         """Hashes of the 50-byte strings at ``places``."""
@@ -142,7 +150,7 @@ class Chunk:
         self.repeated = (marks == REPEATED) | later
         self.disputed_places = _ranges(self.start, self.count, (marks == DISPUTED) & ~later)
         values = self.strings(self.disputed_places)
-        self.disputed = Entries(values, values, self.ids[self.doc[self.disputed_places]], self.buckets)
+        self.disputed = Entries(values, self.ids[self.doc[self.disputed_places]], self.buckets)
 
     def kept(self, answers: list) -> pd.DataFrame:
         """Each document without the strings that an earlier one has."""
