@@ -101,6 +101,6 @@ def keep_one_per_group(documents: DataFrame) -> DataFrame:
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("version"))
     groups = near_duplicates(documents.select(key.alias("doc_id"), "text"))
-    kept = groups.select(F.col("component_id").alias("_key")).distinct()
-    keyed = documents.withColumn("_key", key)
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    kept = groups.select(F.col("component_id").alias("key")).distinct()
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("document"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")

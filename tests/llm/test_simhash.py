@@ -59,5 +59,12 @@ def test_rows_that_share_an_id_or_have_none(spark):
     assert sorted(r.text for r in keep_one_per_group(df).collect()) == sorted({text for _, text in rows})
 
 
+def test_other_columns_stay(documents):
+    df = documents(["a text", "another text here"]).selectExpr("*", "doc_id + 1 AS key", "'x' AS _key", "1 AS document")
+    kept = keep_one_per_group(df)
+    assert kept.columns == df.columns
+    assert sorted(kept.collect()) == sorted(df.collect())
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
