@@ -61,3 +61,14 @@ def test_repeated_queries_and_rows_without_an_id(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in got] == [(5, k + 1, 29 - k) for k in range(10)]
     assert topk.top_products(df.limit(0), asked).count() == 0
     assert topk.top_products(df, df.limit(0)).count() == 0
+
+
+def test_vectors_do_not_pass_through_the_driver(spark, monkeypatch, capsys):
+    # Equal vectors take little room in files, which must not make Spark broadcast them.
+    monkeypatch.setattr(topk, "BLOCK", 16)
+    df = spark.createDataFrame([(i, [1.0, 2.0, 3.0], None) for i in range(100)], SCHEMA)
+    search = topk._search_pairs
+    monkeypatch.setattr(topk, "_search_pairs", lambda pairs, *rest: pairs.explain() or search(pairs, *rest))
+    got = topk.top_products(df, df.where("vec_id = 50")).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(10))
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
