@@ -43,3 +43,17 @@ def test_rows_without_an_id_come_last(documents):
 
 def test_empty_table(documents):
     assert passages.drop_repeated_passages(documents([])).count() == 0
+
+
+def test_common_words_alone_send_no_text(documents, monkeypatch):
+    # Few words in any order, made up for the test: every 16 bytes recur, but hardly any 50.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghij", k=7)) for _ in range(60)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(60)]
+    written = {}
+    stored = passages.stored
+    monkeypatch.setattr(passages, "stored", lambda df, name: written.setdefault(name, stored(df, name)))
+    monkeypatch.setattr(passages, "CHUNK_BYTES", 20000)
+    assert [r.n_removed for r in passages.drop_repeated_passages(documents(texts)).orderBy("doc_id").collect()] == [r[1] for r in brute_force(texts)]
+    answered = sum(len(a.marks) for r in written["strings"].collect() for a in r.strings)
+    assert answered < sum(map(len, texts)) / 100
