@@ -22,6 +22,8 @@ from roadtally.tables import ACCIDENTS, KILLED, SPECS, TABLE_ORDER
 STAGED = "_delivery"
 CHANGES = "table_name string, rows_before long, rows_delivered long, rows_replaced long, rows_after long"
 OLDEST = 110
+# Bits of the map that tells which accidents a delivery can't have, and those in one of its rows.
+MAP_BITS, ROW_BITS = 1 << 27, 1 << 15
 
 
 def _staged_changes(spark: SparkSession, silver_dir: str) -> tuple[str | None, list]:
@@ -62,6 +64,23 @@ def apply_delivery(delivered: dict[str, DataFrame], silver_dir: str, gold_dir: s
     return spark.createDataFrame(changes, CHANGES)
 
 
+def without_accidents(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``table`` whose accident is not among ``keys``.
+
+    A map of hashed keys, of bounded size, goes to all tasks.  Most other rows
+    are known by it to stay, and only the rest is shuffled to be compared.
+    """
+    place = F.pmod(F.xxhash64(KEY), F.lit(MAP_BITS))
+    row, bit = F.floor(place / ROW_BITS), place % ROW_BITS
+    marked = keys.groupBy(row.alias("_row")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    power = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (bit % 8 + 1).cast("int"))
+    seen = table.withColumn("_row", row).join(F.broadcast(marked), "_row", "left")
+    seen = seen.withColumn("_perhaps", F.coalesce(byte.bitwiseAND(power) != 0, F.lit(False)))
+    certain, unsure = (seen.where(rows).select(table.columns) for rows in ("NOT _perhaps", "_perhaps"))
+    return certain.unionByName(unsure.join(keys, KEY, "left_anti"))
+
+
 def _stage(delivered: dict[str, DataFrame], silver_dir: str, name: str) -> list[tuple]:
     """Writes what each Silver table will be, and then the changes, which allow the copy to begin."""
     spark, staging = next(iter(delivered.values())).sparkSession, f"{silver_dir}/{STAGED}"
@@ -71,8 +90,8 @@ def _stage(delivered: dict[str, DataFrame], silver_dir: str, name: str) -> list[
         spec = SPECS[table]
         write_table(CLEANERS[table](delivered[table]), f"{staging}/{table}-new")
         new = read_table(spark, f"{staging}/{table}-new", spec.clean_schema)
-        kept = silver[table].join(new.select(KEY).distinct(), KEY, "left_anti").select(new.columns)
-        write_table(kept.unionByName(new), f"{staging}/{table}", spec.partition_column)
+        kept = without_accidents(silver[table], new.select(KEY).distinct()).select(new.columns)
+        write_table(kept.unionByName(new), f"{staging}/{table}")
         before, added = silver[table].count(), new.count()
         after = read_table(spark, f"{staging}/{table}", spec.clean_schema).count()
         return table, before, added, before + added - after, after

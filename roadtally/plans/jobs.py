@@ -16,7 +16,7 @@ from roadtally.operators import cleaning
 from roadtally.plans import audits, breakdowns, deliveries, joined, layers, patterns, profiles, reports, risks, summary
 from roadtally.session import new_work_dir, read_lines, read_raw, read_raw_tables
 from roadtally.sources import delimited
-from roadtally.sources.parquet import read_table, write_table
+from roadtally.sources.parquet import balanced, read_table, write_table
 from roadtally.tables import ACCIDENTS, PERSONS, PLACES, SPECS, TABLE_ORDER
 
 
@@ -437,14 +437,14 @@ def places_written_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 def persons_by_injury_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned persons written with one folder per injury code, then read back."""
     path = new_work_dir(spark, "persons")
-    write_table(_clean(spark, data_dir, "persons"), path, PERSONS.partition_column)
+    write_table(balanced(_clean(spark, data_dir, "persons"), PERSONS.partition_column), path, PERSONS.partition_column)
     return read_table(spark, path, PERSONS.clean_schema)
 
 
 def accidents_by_month_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned accidents written with one folder per month, then read back."""
     path = new_work_dir(spark, "accidents")
-    write_table(_clean(spark, data_dir, "accidents"), path, ACCIDENTS.partition_column)
+    write_table(balanced(_clean(spark, data_dir, "accidents"), ACCIDENTS.partition_column), path, ACCIDENTS.partition_column)
     return read_table(spark, path, ACCIDENTS.clean_schema)
 
 

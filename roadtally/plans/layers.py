@@ -27,7 +27,7 @@ from roadtally.plans.audits import row_count_audit
 from roadtally.plans.summary import accident_summary, summarised_casualties
 from roadtally.session import new_work_dir
 from roadtally.sources.delimited import parse_all_kinds, read_delivered_lines
-from roadtally.sources.parquet import read_table, write_table
+from roadtally.sources.parquet import balanced, read_table, write_table
 from roadtally.tables import SPECS, TABLE_ORDER
 
 # Folder of the accident summary among the Silver tables; Gold is computed from it.
@@ -98,7 +98,7 @@ def read_silver(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
 def write_silver(raw: dict[str, DataFrame], silver_dir: str) -> None:
     """Clean each raw table and write it as a Silver table, replacing the old one."""
     run_together({
-        name: (lambda n=name: write_table(CLEANERS[n](raw[n]), f"{silver_dir}/{n}", SPECS[n].partition_column))
+        name: (lambda n=name: write_table(balanced(CLEANERS[n](raw[n]), SPECS[n].partition_column), f"{silver_dir}/{n}", SPECS[n].partition_column))
         for name in TABLE_ORDER
     })
 

@@ -80,6 +80,15 @@ def test_stopped_run_ends_as_a_clean_one(spark, scratch, applied, monkeypatch, w
     assert contents(spark, scratch) == applied[1]
 
 
+@pytest.mark.parametrize("bits", [8, 1 << 27])
+def test_accidents_on_the_map_are_compared_exactly(spark, monkeypatch, bits):
+    monkeypatch.setattr(deliveries, "MAP_BITS", bits)
+    table = spark.createDataFrame([(f"A{i % 500}", i) for i in range(1000)] + [(None, -1)], "Num_Acc string, n long")
+    keys = spark.createDataFrame([(f"A{i}",) for i in range(0, 900, 3)], "Num_Acc string")
+    found = deliveries.without_accidents(table, keys)
+    assert sorted(r.n for r in found.collect()) == [-1, *(i for i in range(1000) if i % 500 % 3)]
+
+
 def test_changes_between_deliveries(spark):
     base = {"jour": 1, "mois": 2, "dep": "75", "lat": 48.5, "long": 0.0078125}
     old = frame(spark, "accidents", *[{"Num_Acc": i, **base} for i in ("same", "gone", "moved")])
