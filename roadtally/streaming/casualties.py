@@ -41,7 +41,8 @@ CHANGE_LOG_SCHEMA = T.StructType([
     T.StructField("killed", T.IntegerType(), True),
     T.StructField("batch_id", T.LongType(), True),
 ])
-_ORDER = PERSONS.order_columns
+# No column after the injury code can change a survivor's injury code, so state keeps none of them.
+_ORDER = PERSONS.order_columns[: PERSONS.order_columns.index("grav") + 1]
 
 
 def read_person_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from roadtally.operators.cleaning import CLEANERS
 from roadtally.plans import reports
 from roadtally.session import read_lines, read_raw
 from roadtally.sources.delimited import parse_all_kinds
-from roadtally.streaming.casualties import current_casualties, read_person_stream, start_casualty_changes
+from roadtally.streaming.casualties import current_casualties, read_person_stream, start_casualty_changes, survivor_updates
 from roadtally.streaming.ingest import (
     ingest_report,
     read_landing_lines,
@@ -98,3 +98,24 @@ def test_stream_equals_batch_on_register_rows(spark, sf0001, scratch):
     got = current_casualties(spark, f"{scratch}/changes", accidents)
     want = reports.casualties_by_department_month(accidents, CLEANERS["persons"](persons))
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_survivors_read_no_column_after_the_injury_code(spark, sf0001):
+    plan = survivor_updates(read_raw(spark, sf0001, "persons"))._jdf.queryExecution().executedPlan().toString()
+    later = PERSONS.columns[PERSONS.columns.index("grav") + 1 :]
+    assert "grav#" in plan and not [c for c in later if f"{c}#" in plan]
+
+
+def test_survivor_ties_up_to_the_injury_code_match_batch(spark, scratch):
+    raw = raw_tables(spark)
+    accidents = CLEANERS["accidents"](raw["accidents"])
+    # Made-up repeats: alike up to the injury code, or different only in it.
+    persons = raw["persons"]
+    repeats = [persons.withColumn("sexe", F.lit(9)), persons.withColumn("grav", F.lit(2)), persons.withColumn("place", F.lit(None).cast("int"))]
+    for i, rows in enumerate([persons, *repeats]):
+        rows.write.parquet(f"{scratch}/landing/batch{i}")
+        persons = persons if i == 0 else persons.unionByName(rows)
+    stream = read_person_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+    start_casualty_changes(stream, f"{scratch}/changes", f"{scratch}/ckpt").awaitTermination()
+    want = reports.casualties_by_department_month(accidents, CLEANERS["persons"](persons))
+    assert _rows(current_casualties(spark, f"{scratch}/changes", accidents)) == _rows(want)
